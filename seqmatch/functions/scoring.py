@@ -19,6 +19,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seqmatch.functions import distance as _dist
 
@@ -65,7 +66,7 @@ def _once(udf):
     return udf.asNondeterministic()
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def _edit_distance(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(_dist.pairwise_distances(a.to_pylist(), b.to_pylist()), type=pa.int64())
 
@@ -83,7 +84,7 @@ def panel_distances(sequence: Column | str, refs: Sequence[str]) -> Column:
     """
     refs = list(refs)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(T.ArrayType(T.LongType()))
     def _panel_distances(seqs: pa.Array) -> pa.Array:
         return pa.array(_dist.distance_matrix(seqs.to_pylist(), refs), type=pa.list_(pa.int64()))
 
@@ -95,7 +96,7 @@ def weighted_panel_costs(sequence: Column | str, refs: Sequence[str], ins: int,
     """``array<long>``: least cost of turning each reference into ``sequence``."""
     refs = list(refs)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(T.ArrayType(T.LongType()))
     def _weighted(seqs: pa.Array) -> pa.Array:
         return pa.array(_dist.weighted_matrix(seqs.to_pylist(), refs, ins, dele, sub),
                         type=pa.list_(pa.int64()))

@@ -9,10 +9,13 @@ so runs never overwrite one another and nothing written earlier is removed.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqmatch.session import ship_package
+
 # Columns each job reads, so scans prune everything else.
 TABLE_COLUMNS = {
     "ref_files": ["file_path", "content", "modified_at"],
@@ -29,13 +32,20 @@ class MissingCheckpointDir(RuntimeError):
 
 
 def output_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint directory (``spark.checkpoint.dir``).
+
+    A cluster session must name one.  A ``local[...]`` session without one
+    gets a fresh temporary folder, since there every task shares the
+    driver's disk.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise MissingCheckpointDir(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        if not sc.master.startswith("local"):
+            raise MissingCheckpointDir(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="seqmatch-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -44,6 +54,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, tables_dir: str, job: str, root: str | None = None):
         self.spark = spark
+        ship_package(spark)
         self.tables_dir = tables_dir.rstrip("/")
         self.path = f"{root or output_root(spark)}/seqmatch/{job}-{uuid.uuid4().hex[:12]}"
 
