@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from seqmatch.functions.scoring import register_functions
 from seqmatch.operators import matching, panel as panel_ops
+from seqmatch.operators.model import NearestReference, NearestReferenceModel
 from seqmatch.operators.quality import (assemble_lines, current_metadata, metadata_orphans as _orphans,
                                         multi_record_files as _multi, quarantine, redeliveries)
 from seqmatch.plans.workspace import Workspace
@@ -88,6 +89,16 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
 # Panel
 
 
+def reference_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated panel, built from the reference files and their metadata."""
+    return _panel(Workspace(spark, tables_dir, "reference-panel"))
+
+
+def valid_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid staged samples (``sample_id, sequence, ...``), staged to Parquet first."""
+    return _valid_samples(Workspace(spark, tables_dir, "valid-samples"))
+
+
 def load_reference_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The panel table: one row per reference file, with its metadata."""
     ws = Workspace(spark, tables_dir, "panel")
@@ -530,3 +541,17 @@ def extract_translations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cds_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coding features of every annotated record."""
     return record_src.cds_features(Workspace(spark, tables_dir, "cds").read("record_files"))
+
+
+# ---------------------------------------------------------------------------
+# Model stage
+
+
+def model_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the nearest-reference model on the panel, save and reload it, classify the samples."""
+    ws = Workspace(spark, tables_dir, "model")
+    model = NearestReference().fit(_panel(ws))
+    model.write().save(ws.table("model"))
+    reloaded = NearestReferenceModel.load(ws.table("model"))
+    samples = matching.spread(_valid_samples(ws).select("sample_id", "sequence"))
+    return reloaded.transform(samples)

@@ -18,13 +18,13 @@ it was.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seqmatch.sources import snapshots
 from seqmatch.sources.files import records_from_files
 
 # Letters a staged sequence may hold to be matched: the four bases, U, N and
@@ -104,31 +104,9 @@ def stage_samples(deliveries: DataFrame, extra: Iterable[str] = ()) -> DataFrame
 # Staging table on disk
 
 
-_SNAPSHOT = re.compile(r"^v(\d{6})$")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    found = []
-    for status in fs.listStatus(jpath):
-        m = _SNAPSHOT.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
 def latest_snapshot(spark: SparkSession, path: str) -> str | None:
     """Path of the newest complete snapshot of a staging table, if any."""
-    snaps = _snapshots(spark, path)
-    return f"{path.rstrip('/')}/v{snaps[-1]:06d}" if snaps else None
+    return snapshots.latest(spark, path)
 
 
 def write_staged(staged: DataFrame, path: str) -> str:
@@ -137,13 +115,7 @@ def write_staged(staged: DataFrame, path: str) -> str:
     Rows are clustered by ``seq_id`` within files, which keeps id lookups
     selective through Parquet row-group statistics.
     """
-    spark = staged.sparkSession
-    snaps = _snapshots(spark, path)
-    target = f"{path.rstrip('/')}/v{(snaps[-1] + 1 if snaps else 1):06d}"
-    (staged.select(*STAGED_COLUMNS)
-     .sortWithinPartitions("seq_id")
-     .write.mode("errorifexists").parquet(target))
-    return target
+    return snapshots.write_next(staged.select(*STAGED_COLUMNS).sortWithinPartitions("seq_id"), path)
 
 
 def read_staged(spark: SparkSession, path: str, ids: Iterable[str] | None = None) -> DataFrame:
@@ -153,10 +125,7 @@ def read_staged(spark: SparkSession, path: str, ids: Iterable[str] | None = None
     schema keeps Spark from inferring anything.  Unknown ids give nothing and
     repeated ids one row.
     """
-    snap = latest_snapshot(spark, path)
-    if snap is None:
-        return spark.createDataFrame([], STAGED_SCHEMA)
-    df = spark.read.schema(STAGED_SCHEMA).parquet(snap)
+    df = snapshots.read_latest(spark, path, STAGED_SCHEMA)
     if ids is not None:
         wanted = sorted({str(i) for i in ids})
         df = df.where(F.col("seq_id").isin(wanted)) if wanted else df.limit(0)
