@@ -193,3 +193,72 @@ def weighted_matrix(samples: Sequence[str | None], refs: Sequence[str], ins: int
                 cols[:, j] = weighted_distances(distinct, ref, ins, dele, sub)
     rows = cols.tolist()
     return [None if s is None else rows[slot[s]] for s in samples]
+
+
+# q-grams of length 4 over a 4-bit letter code give exact 16-bit profile keys.
+QGRAM = 4
+
+
+def _qgram_keys(seq: str) -> np.ndarray:
+    codes = np.frombuffer(seq.encode("utf-32-le"), dtype=np.uint32) & 0xF
+    if len(codes) < QGRAM:
+        return np.zeros(0, dtype=np.int64)
+    keys = np.zeros(len(codes) - QGRAM + 1, dtype=np.int64)
+    for j in range(QGRAM):
+        keys = (keys << 4) | codes[j: len(codes) - QGRAM + 1 + j]
+    return keys
+
+
+def approx_best(samples: Sequence[str | None], refs: Sequence[str], slack: float = 1.0
+                ) -> list[tuple[int, int] | None]:
+    """(member index, exact distance) within ``slack`` percent of the best member, per sample.
+
+    Letters are compared by their low four bits in the profiles, which can
+    only merge q-grams, so the bound stays a lower bound.  Each edit changes
+    at most ``QGRAM`` q-grams on each side, so ``d >= L1 / (2 * QGRAM)``;
+    with the length difference this bounds every member's percent
+    difference from below.  The member nearest by profile is aligned
+    exactly; any other member is aligned only if its bound lies more than
+    ``slack`` below the best found.  A sample equal to a member gets it at
+    distance 0.
+    """
+    ref_counts = np.stack([np.bincount(_qgram_keys(r), minlength=1 << (4 * QGRAM)) for r in refs]) \
+        if refs else np.zeros((0, 1 << (4 * QGRAM)), dtype=np.int64)
+    ref_totals = ref_counts.sum(axis=1)
+    ref_lengths = np.array([len(r) for r in refs], dtype=np.int64)
+    exact = {r: j for j, r in reversed(list(enumerate(refs)))}
+    out: list[tuple[int, int] | None] = [None] * len(samples)
+    first: dict[int, list[int]] = {}
+    bounds: dict[int, np.ndarray] = {}
+    for i, s in enumerate(samples):
+        if s is None or not refs:
+            continue
+        if s in exact:
+            out[i] = (exact[s], 0)
+            continue
+        keys, counts = np.unique(_qgram_keys(s), return_counts=True)
+        shared = np.minimum(ref_counts[:, keys], counts).sum(axis=1)
+        l1 = counts.sum() + ref_totals - 2 * shared
+        longer = np.maximum(len(s), ref_lengths)
+        low = np.maximum(np.ceil(l1 / (2 * QGRAM)), np.abs(len(s) - ref_lengths))
+        bounds[i] = np.where(longer == 0, 0.0, 100.0 * low / np.maximum(longer, 1))
+        first.setdefault(int(np.lexsort((np.arange(len(refs)), l1))[0]), []).append(i)
+    best: dict[int, tuple[float, int, int]] = {}
+    for j, idx in first.items():
+        for i, d in zip(idx, unit_distances([samples[i] for i in idx], refs[j]).tolist()):
+            n = max(len(samples[i]), len(refs[j]))
+            best[i] = (0.0 if n == 0 else 100.0 * d / n, j, d)
+    extra: dict[int, list[int]] = {}
+    for i, (pct, j0, _) in best.items():
+        for j in np.nonzero(bounds[i] < pct - slack)[0].tolist():
+            if j != j0:
+                extra.setdefault(j, []).append(i)
+    for j, idx in extra.items():
+        for i, d in zip(idx, unit_distances([samples[i] for i in idx], refs[j]).tolist()):
+            n = max(len(samples[i]), len(refs[j]))
+            cand = (0.0 if n == 0 else 100.0 * d / n, j, d)
+            if cand[:2] < best[i][:2]:
+                best[i] = cand
+    for i, (_, j, d) in best.items():
+        out[i] = (j, d)
+    return out

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqmatch.functions.scoring import (levenshtein, panel_distances, pct_diff, pct_sim,
+from seqmatch.functions.scoring import (approx_panel_match, levenshtein, panel_distances, pct_diff, pct_sim,
                                         weighted_panel_costs)
 from seqmatch.operators.panel import PanelMembers
 
@@ -216,3 +216,20 @@ def classify_within(scored: DataFrame, max_distance: int, id_col: str = "sample_
     return scored.where(F.col("scores").isNotNull()).select(
         F.col(id_col).alias("sample_id"), b["ref_id"].alias("ref_id"),
         b["distance"].alias("distance"), b["pct_diff"].alias("pct_diff"))
+
+
+def approx_best(samples: DataFrame, members: PanelMembers, slack: float = 1.0,
+                id_col: str = "sample_id", seq_col: str = "sequence") -> DataFrame:
+    """One row per sample with a member whose ``pct_diff`` is within ``slack`` of the best.
+
+    ``pct_diff`` is the exact score of the chosen pair.
+    """
+    if len(members) == 0:
+        return samples.limit(0).select(F.col(id_col).alias("sample_id"), F.lit(None).cast("string").alias("ref_id"),
+                                       F.lit(None).cast("double").alias("pct_diff"))
+    ids, lens = _member_arrays(members)
+    found = samples.withColumn("_m", approx_panel_match(seq_col, members.sequences, slack))
+    found = found.where(F.col("_m").isNotNull())
+    n = F.greatest(F.length(seq_col).cast("long"), lens[F.col("_m.member")])
+    return found.select(F.col(id_col).alias("sample_id"), ids[F.col("_m.member")].alias("ref_id"),
+                        pct_diff(F.col("_m.distance"), n).alias("pct_diff"))

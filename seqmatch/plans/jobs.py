@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 
 from seqmatch.functions.scoring import register_functions
 from seqmatch.operators import matching, panel as panel_ops
+from seqmatch.operators import similarity
 from seqmatch.operators.model import NearestReference, NearestReferenceModel
 from seqmatch.operators.quality import (assemble_lines, current_metadata, metadata_orphans as _orphans,
                                         multi_record_files as _multi, quarantine, redeliveries)
 from seqmatch.plans.workspace import Workspace
 from seqmatch.sources import records as record_src
 from seqmatch.sources.files import id_stem, lines_from_files, records_from_files
-from seqmatch.sources.staging import (current_files, merge_staged, read_staged, sequence_flags,
-                                      stage_samples, staged_records, write_staged)
+from seqmatch.sources.staging import (current_files, merge_deliveries, read_staged, sequence_flags,
+                                      stage_samples, staged_records, write_staged, write_staging)
 
 # Ids of the two dated references the panel is built around: the early one
 # (collected 2020-02-01) and the late one (collected 2023-02-15).
@@ -155,10 +156,10 @@ def merge_new_arrivals(spark: SparkSession, tables_dir: str,
                        cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Stage deliveries before ``cutoff``, then upsert the rest into the same table."""
     ws = Workspace(spark, tables_dir, "merge")
-    deliveries = ws.read("sample_files")
+    deliveries = ws.read("sample_files", ["file_path", "arrived_at", "content"])
     path = ws.table("staged")
-    write_staged(stage_samples(deliveries.where(F.col("arrived_at") < F.lit(cutoff))), path)
-    merge_staged(spark, path, stage_samples(deliveries.where(F.col("arrived_at") >= F.lit(cutoff))))
+    write_staging(deliveries.where(F.col("arrived_at") < F.lit(cutoff)), path)
+    merge_deliveries(spark, path, deliveries.where(F.col("arrived_at") >= F.lit(cutoff)))
     return read_staged(spark, path)
 
 
@@ -555,3 +556,37 @@ def model_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     reloaded = NearestReferenceModel.load(ws.table("model"))
     samples = matching.spread(_valid_samples(ws).select("sample_id", "sequence"))
     return reloaded.transform(samples)
+
+
+# ---------------------------------------------------------------------------
+# Sample-to-sample similarity
+
+
+def near_duplicate_samples(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    """Pairs of valid samples at most ``max_distance`` edits apart."""
+    ws = Workspace(spark, tables_dir, "near-duplicates")
+    return similarity.near_duplicate_pairs(_valid_samples(ws).select("sample_id", "sequence"), max_distance)
+
+
+def sample_similarity_clusters(spark: SparkSession, tables_dir: str, max_pct: float = 1.0) -> DataFrame:
+    """Connected clusters of samples linked at ``pct_diff <= max_pct``, independent of the panel.
+
+    The panel members serve only as pivots that settle most links by the
+    triangle inequality; the clusters are the same with any pivots or none.
+    """
+    ws = Workspace(spark, tables_dir, "clusters")
+    pivots = panel_ops.collect_panel(_panel(ws))
+    return similarity.clusters(_valid_samples(ws).select("sample_id", "sequence"), max_pct, pivots)
+
+
+def approx_classify(spark: SparkSession, tables_dir: str, slack: float = 1.0) -> DataFrame:
+    """Fast classification within ``slack`` percent of the exact best member.
+
+    Aligns each sample with the member nearest by q-gram profile and only
+    with the others whose q-gram lower bound could beat it by more than
+    ``slack``.
+    """
+    ws = Workspace(spark, tables_dir, "approx-classify")
+    members = panel_ops.collect_panel(_panel(ws))
+    samples = matching.spread(_valid_samples(ws).select("sample_id", "sequence"))
+    return matching.approx_best(samples, members, slack)

@@ -14,6 +14,11 @@ from importlib import resources
 _SQL = resources.files("seqmatch.plans").joinpath("sql")
 
 
+def query_body(name: str) -> str:
+    """The final SELECT of one query, without the shared steps."""
+    return _SQL.joinpath(f"{name}.sql").read_text()
+
+
 def query_sql(name: str) -> str:
     """Full DuckDB SQL of one query: the shared steps, then its SELECT."""
     prefix = _SQL.joinpath("_staging.sql").read_text()

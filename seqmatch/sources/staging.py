@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqmatch.sources import snapshots
-from seqmatch.sources.files import records_from_files
+from seqmatch.sources.files import file_stem, parsed_records, record_ids, records_from_files
 
 # Letters a staged sequence may hold to be matched: the four bases, U, N and
 # the IUPAC ambiguity codes.
@@ -132,6 +132,93 @@ def read_staged(spark: SparkSession, path: str, ids: Iterable[str] | None = None
     return df
 
 
+# Current records of every file, kept beside the staged table so that a merge
+# can tell which earlier records a newer delivery of the same file replaces.
+FILE_STATE_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("empty_file", T.BooleanType()),
+    T.StructField("seq_id", T.StringType()),
+    T.StructField("header", T.StringType()),
+    T.StructField("sequence", T.StringType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("n_ambiguous", T.LongType()),
+    T.StructField("valid", T.BooleanType()),
+])
+
+
+def delivery_records(deliveries: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    """Each delivery's records, or one marker row (null ``seq_id``) when it has none.
+
+    A per-row projection, so it works on batch and streaming input alike.
+    """
+    extra = list(extra)
+    parsed = deliveries.select(
+        "file_path", "arrived_at", *extra,
+        (F.col("content") == "").alias("empty_file"),
+        parsed_records("content").alias("_recs"))
+    rows = parsed.select("*", F.explode_outer("_recs").alias("_r"))
+    seq = F.upper(F.col("_r.sequence"))
+    return rows.select(
+        "file_path", "arrived_at", *extra, "empty_file",
+        F.when(F.col("_r").isNotNull(),
+               record_ids(file_stem("file_path"), F.size("_recs"), F.col("_r.record_no"))).alias("seq_id"),
+        F.col("_r.header").alias("header"),
+        seq.alias("sequence"),
+        *sequence_flags(seq))
+
+
+def current_file_records(rows: DataFrame) -> DataFrame:
+    """Rows of each file's latest delivery only (repeats once).
+
+    The latest arrival per file is a partial aggregate joined back on
+    (file, arrival), so a file delivered a million times never lands whole
+    in one task.
+    """
+    once = rows.dropDuplicates(["file_path", "arrived_at", "seq_id"])
+    latest = rows.groupBy("file_path").agg(F.max("arrived_at").alias("_latest"))
+    return once.join(latest, (once["file_path"] == latest["file_path"])
+                     & (once["arrived_at"] == latest["_latest"]), "left_semi")
+
+
+def staged_from_file_records(state: DataFrame) -> DataFrame:
+    """Staged rows (one per id) from current file records."""
+    recs = state.where(F.col("seq_id").isNotNull()).select(
+        "seq_id", "header", "sequence", F.col("file_path").alias("source_path"), "arrived_at",
+        "length", "n_ambiguous", "valid")
+    return latest_per_id(recs)
+
+
+def _state_path(path: str) -> str:
+    return f"{path.rstrip('/')}/files"
+
+
+def write_staging(deliveries: DataFrame, path: str) -> str:
+    """Stage deliveries into a new staging table at ``path``; returns the staged snapshot."""
+    state = current_file_records(delivery_records(deliveries)).select(*FILE_STATE_SCHEMA.names)
+    snapshots.write_next(state, _state_path(path))
+    state = snapshots.read_latest(deliveries.sparkSession, _state_path(path), FILE_STATE_SCHEMA)
+    return write_staged(staged_from_file_records(state), path)
+
+
+def merge_deliveries(spark: SparkSession, path: str, deliveries: DataFrame) -> str:
+    """Merge newly arrived deliveries into the staging table at ``path``.
+
+    Per id the later ``arrived_at`` wins, then the larger ``source_path``,
+    and new ids are inserted.  A newer delivery of a file replaces that
+    file's earlier records - so when a corrected upload splits, merges or
+    empties a file, its stale ids give way - which keeps the table equal to
+    staging all deliveries at once, in any arrival order.  Replaying the same
+    deliveries writes identical snapshots; earlier snapshots stay as they are.
+    """
+    old = snapshots.read_latest(spark, _state_path(path), FILE_STATE_SCHEMA)
+    new = delivery_records(deliveries).select(*FILE_STATE_SCHEMA.names)
+    state = current_file_records(old.unionByName(new)).select(*FILE_STATE_SCHEMA.names)
+    snapshots.write_next(state, _state_path(path))
+    state = snapshots.read_latest(spark, _state_path(path), FILE_STATE_SCHEMA)
+    return write_staged(staged_from_file_records(state), path)
+
+
 def merge_staged(spark: SparkSession, path: str, arrivals: DataFrame) -> str:
     """Upsert staged rows of new deliveries into the table at ``path``.
 

@@ -31,8 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seqmatch.operators import matching
 from seqmatch.operators.panel import PanelMembers
 from seqmatch.sources import snapshots
-from seqmatch.sources.files import file_stem, parsed_records, record_ids
-from seqmatch.sources.staging import merge_staged, sequence_flags, stage_samples
+from seqmatch.sources.staging import current_file_records, delivery_records, merge_deliveries
 
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -66,46 +65,17 @@ def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
             .parquet(landing_dir))
 
 
-def delivery_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record of each delivery, or a marker row (null ``seq_id``) when it has none.
-
-    Works on batch and streaming input alike: it is a per-row projection.
-    """
-    parsed = deliveries.select(
-        "file_path", "arrived_at", "site_code", "run_id",
-        (F.col("content") == "").alias("empty_file"),
-        parsed_records("content").alias("_recs"))
-    rows = parsed.select("*", F.explode_outer("_recs").alias("_r"))
-    seq = F.upper(F.col("_r.sequence"))
-    stem = file_stem("file_path")
-    return rows.select(
-        "file_path", "arrived_at", "site_code", "run_id", "empty_file",
-        F.when(F.col("_r").isNotNull(), record_ids(stem, F.size("_recs"), F.col("_r.record_no"))).alias("seq_id"),
-        F.col("_r.header").alias("header"),
-        seq.alias("sequence"),
-        *sequence_flags(seq))
-
-
 def scored_log_rows(deliveries: DataFrame, members: PanelMembers) -> DataFrame:
     """Log rows of a batch of deliveries: records with panel scores for the valid ones."""
-    recs = delivery_records(deliveries.dropDuplicates(["file_path", "arrived_at"]))
+    recs = delivery_records(deliveries.dropDuplicates(["file_path", "arrived_at"]), ("site_code", "run_id"))
     recs = recs.withColumn("_to_score", F.when(F.col("valid"), F.col("sequence")))
     scored = matching.with_panel_scores(recs, members, seq_col="_to_score")
     return scored.select(*[f.name for f in LOG_SCHEMA.fields])
 
 
 def current_log(log: DataFrame) -> DataFrame:
-    """Current records of a delivery log: latest delivery per file, then latest record per id.
-
-    Repeats reduce map-side first; the latest delivery of each file is a
-    partial aggregate joined back on (file, arrival), so a file delivered a
-    million times never lands in one task.
-    """
-    once = log.dropDuplicates(["file_path", "arrived_at", "seq_id"])
-    latest = log.groupBy("file_path").agg(F.max("arrived_at").alias("_latest"))
-    current = once.join(latest, (once["file_path"] == latest["file_path"])
-                        & (once["arrived_at"] == latest["_latest"]), "left_semi")
-    records = current.where(F.col("seq_id").isNotNull())
+    """Current records of a delivery log: latest delivery per file, then latest record per id."""
+    records = current_file_records(log).where(F.col("seq_id").isNotNull())
     others = [c for c in records.columns if c != "seq_id"]
     best = records.groupBy("seq_id").agg(
         F.max_by(F.struct(*others), F.struct("arrived_at", "file_path")).alias("_b"))
@@ -184,14 +154,14 @@ class ArrivalsJob:
 
 def start_staging_stream(deliveries: DataFrame, staging_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Merge every trigger's staged records into the staging table at ``staging_path``.
+    """Merge every trigger's deliveries into the staging table at ``staging_path``.
 
-    The merge keeps the later arrival per id and deletes nothing; replaying
+    Per id the later arrival wins (see :func:`merge_deliveries`); replaying
     a batch after a restart merges the same rows again, which changes
     nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_staged(batch.sparkSession, staging_path, stage_samples(batch))
+        merge_deliveries(batch.sparkSession, staging_path, batch)
 
     writer = deliveries.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if trigger:
@@ -211,7 +181,7 @@ def start_novel_alerts(deliveries: DataFrame, members: PanelMembers, sink_dir: s
     """
     spark = deliveries.sparkSession
     n = partitions or 2 * spark.sparkContext.defaultParallelism
-    recs = delivery_records(deliveries).where("valid").repartition(n, "file_path")
+    recs = delivery_records(deliveries, ("site_code",)).where("valid").repartition(n, "file_path")
     scored = matching.with_panel_scores(recs, members)
     best = F.get(F.col("scores"), 0)
     alerts = scored.where(F.size("scores") > 0).select(

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqmatch.plans.workspace import Workspace
-from seqmatch.sources.staging import merge_staged, read_staged, stage_samples, write_staged
+from seqmatch.sources.staging import (merge_deliveries, merge_staged, read_staged, stage_samples, write_staged,
+                                      write_staging)
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -48,15 +49,35 @@ def test_stage_keeps_latest_and_parses(deliveries):
 def test_merge_equals_staging_everything(spark, deliveries, days):
     cutoff = T0 + dt.timedelta(days=days)
     path = Workspace(spark, "/unused", "merge-test").table("staged")
-    write_staged(stage_samples(deliveries.where(F.col("arrived_at") < cutoff)), path)
-    late = stage_samples(deliveries.where(F.col("arrived_at") >= cutoff))
-    merge_staged(spark, path, late)
+    write_staging(deliveries.where(F.col("arrived_at") < cutoff), path)
+    late = deliveries.where(F.col("arrived_at") >= cutoff)
+    merge_deliveries(spark, path, late)
     once = _rows(read_staged(spark, path))
-    merge_staged(spark, path, late)
+    merge_deliveries(spark, path, late)
     assert _rows(read_staged(spark, path)) == once
     assert once == _rows(stage_samples(deliveries))
 
 
+def test_newer_upload_replaces_a_files_records(spark):
+    # Made-up deliveries: a two-record file corrected to one record, then emptied.
+    rows = [("in/x.fa", T0, ">a\nAC\n>b\nGT\n"), ("in/x.fa", T0 + dt.timedelta(days=1), ">a\nAC\n"),
+            ("in/y.fa", T0, ">y\nAC\n"), ("in/y.fa", T0 + dt.timedelta(days=2), "")]
+    df = spark.createDataFrame(rows, "file_path string, arrived_at timestamp, content string")
+    path = Workspace(spark, "/unused", "merge-replace").table("staged")
+    write_staging(df.where(F.col("arrived_at") == T0), path)
+    assert {r.seq_id for r in read_staged(spark, path).collect()} == {"x#1", "x#2", "y"}
+    merge_deliveries(spark, path, df.where(F.col("arrived_at") > T0))
+    assert _rows(read_staged(spark, path)) == _rows(stage_samples(df))
+
+
+def test_per_id_upsert_keeps_later_arrival(spark, deliveries):
+    path = Workspace(spark, "/unused", "merge-staged").table("staged")
+    write_staged(stage_samples(deliveries.where(F.col("arrived_at") > T0)), path)
+    merge_staged(spark, path, stage_samples(deliveries.where(F.col("arrived_at") == T0)))
+    got = {r.seq_id: r.sequence for r in read_staged(spark, path).collect()}
+    assert got["s1"] == "ACGA" and got["dup"] == "TT" and got["s2"] == "AC"
+
+
 def test_read_by_ids(spark, deliveries):
     path = Workspace(spark, "/unused", "ids-test").table("staged")
     write_staged(stage_samples(deliveries), path)
@@ -71,6 +92,6 @@ def test_merge_matches_full_staging_on_tables(spark, small_tables):
     deliveries = spark.read.parquet(os.path.join(small_tables, "sample_files.parquet"))
     cutoff = deliveries.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
     path = Workspace(spark, small_tables, "merge-tables").table("staged")
-    write_staged(stage_samples(deliveries.where(F.col("arrived_at") < cutoff)), path)
-    merge_staged(spark, path, stage_samples(deliveries.where(F.col("arrived_at") >= cutoff)))
+    write_staging(deliveries.where(F.col("arrived_at") < cutoff), path)
+    merge_deliveries(spark, path, deliveries.where(F.col("arrived_at") >= cutoff))
     assert _rows(read_staged(spark, path)) == _rows(stage_samples(deliveries))
