@@ -55,17 +55,22 @@ def _packed_pass(patterns: Sequence[str], text: str) -> np.ndarray:
     first = np.zeros((lanes, width), dtype=bool)
     first[:, 0] = True
     low = _to_int(first)
+    # Every value stays inside the lanes' bits, so XOR with all of them is
+    # the complement there; it keeps the integers non-negative, which CPython
+    # handles faster than the two's-complement view that ``~`` implies.
+    full = (1 << (lanes * width)) - 1
     peq = {c: _to_int((codes == ord(c)) & in_lane) for c in set(text)}
     pv, mv = valid, 0
+    # Bits above a lane's pattern never reach lower bits (carries and shifts
+    # run upwards); a bit shifted out of a lane's top lands on the next lane's
+    # bit 0, which ``| low`` sets anyway; ``& valid`` on pv keeps carries in.
     for c in text:
         eq = peq[c]
         xv = eq | mv
         xh = (((eq & pv) + pv) ^ pv) | eq
-        ph = mv | ~(xh | pv)
-        mh = pv & xh
-        ph = ((ph & valid) << 1) | low
-        mh = (mh & valid) << 1
-        pv = (mh | ~(xv | ph)) & valid
+        ph = ((mv | ((xh | pv) ^ full)) << 1) | low
+        mh = (pv & xh) << 1
+        pv = (mh | ((xv | ph) ^ full)) & valid
         mv = ph & xv
     # Last column: D[m][n] = n + sum of its vertical deltas.
     return len(text) + _lane_popcounts(pv, lanes, width) - _lane_popcounts(mv, lanes, width)
