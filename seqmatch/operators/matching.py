@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from seqmatch.functions.scoring import (approx_panel_match, levenshtein, panel_distances, pct_diff, pct_sim,
                                         weighted_panel_costs)
-from seqmatch.operators.panel import PanelMembers
+from seqmatch.operators.panel import PanelMembers, check_broadcastable
 
 SCORE_TYPE = T.StructType([
     T.StructField("pct_diff", T.DoubleType()),
@@ -184,7 +184,7 @@ def strain_calls(scored: DataFrame, panel: DataFrame, id_col: str = "sample_id",
 
     ``margin`` is the runner-up's ``pct_diff`` minus the winner's; it and
     ``runner_up_id`` are null for a one-member panel.  The panel metadata is
-    joined by broadcast: it is as small as the panel.
+    joined by broadcast once its size is checked.
     """
     runner = F.get(F.col("scores"), 1)
     calls = scored.where(F.size("scores") > 0).select(
@@ -193,7 +193,8 @@ def strain_calls(scored: DataFrame, panel: DataFrame, id_col: str = "sample_id",
         runner.alias("_r"),
         *keep,
     )
-    meta = panel.select(F.col("ref_id").alias("_ref"), "label", F.col("collected_on").alias("ref_collected_on"))
+    meta = check_broadcastable(
+        panel.select(F.col("ref_id").alias("_ref"), "label", F.col("collected_on").alias("ref_collected_on")))
     margin = F.col("_r.pct_diff") - F.col("_b.pct_diff")
     return calls.join(F.broadcast(meta), F.col("_b.ref_id") == F.col("_ref"), "left").select(
         "sample_id",

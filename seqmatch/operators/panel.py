@@ -48,7 +48,7 @@ def panel_from_files(ref_files: DataFrame, ref_meta: DataFrame) -> DataFrame:
         F.upper(strip_whitespace(after_header)).alias("sequence"),
     )
     meta = ref_meta.select("ref_id", "label", "collected_on", "added_on", "accession")
-    return (seqs.join(F.broadcast(meta), "ref_id", "left")
+    return (seqs.join(meta, "ref_id", "left")
             .select("ref_id", "sequence", F.length("sequence").cast("long").alias("length"),
                     "label", "collected_on", "added_on", "accession"))
 
@@ -102,6 +102,14 @@ def collect_panel(panel: DataFrame, max_members: int = MAX_PANEL_MEMBERS,
     return PanelMembers(tuple(r["ref_id"] for r in rows), tuple(r["sequence"] for r in rows))
 
 
+def check_broadcastable(table: DataFrame, max_rows: int = MAX_PANEL_MEMBERS) -> DataFrame:
+    """Fail unless ``table`` has at most ``max_rows`` rows; returns it for a broadcast join."""
+    n = table.count()
+    if n > max_rows:
+        raise PanelError(f"table of {n} rows exceeds the broadcast limit of {max_rows} rows")
+    return table
+
+
 def select_members(panel: DataFrame, ids: Iterable[str]) -> DataFrame:
     """Panel rows whose ``ref_id`` equals one of ``ids`` exactly."""
     wanted = sorted({str(i) for i in ids})
@@ -128,9 +136,10 @@ def self_test(panel: DataFrame) -> DataFrame:
 def divergence(panel: DataFrame) -> DataFrame:
     """Scores for every unordered pair of distinct members, ``ref_a < ref_b``.
 
-    The panel is small and bounded, so both sides are broadcast and the
+    The panel's size is checked first; one side is then broadcast and the
     pairs are formed by a nested-loop join without a shuffle.
     """
+    collect_panel(panel)  # size check: the panel is broadcast below
     a = panel.select(F.col("ref_id").alias("ref_a"), F.col("sequence").alias("_a"))
     b = panel.select(F.col("ref_id").alias("ref_b"), F.col("sequence").alias("_b"))
     pairs = a.join(F.broadcast(b), F.col("ref_a") < F.col("ref_b"))

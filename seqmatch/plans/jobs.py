@@ -25,7 +25,8 @@ from seqmatch.operators import matching, panel as panel_ops
 from seqmatch.operators import similarity
 from seqmatch.operators.model import NearestReference, NearestReferenceModel
 from seqmatch.operators.quality import (assemble_lines, current_metadata, metadata_orphans as _orphans,
-                                        multi_record_files as _multi, quarantine, redeliveries)
+                                        multi_record_files as _multi, quarantine, quarantine_from_staged,
+                                        redeliveries)
 from seqmatch.plans.workspace import Workspace
 from seqmatch.sources import records as record_src
 from seqmatch.sources.files import id_stem, lines_from_files, records_from_files
@@ -61,17 +62,17 @@ def _staged_table(ws: Workspace, extra: Iterable[str] = ()) -> DataFrame:
     return read_staged(ws.spark, path)
 
 
-def _valid_samples(ws: Workspace, extra: Iterable[str] = ()) -> DataFrame:
-    staged = _staged_table(ws, extra)
+def _valid_samples(ws: Workspace, extra: Iterable[str] = (), staged: DataFrame | None = None) -> DataFrame:
+    staged = _staged_table(ws, extra) if staged is None else staged
     return staged.where("valid").withColumnRenamed("seq_id", "sample_id")
 
 
 def _scored(ws: Workspace, extra: Iterable[str] = (), panel: DataFrame | None = None,
-            method: str = "bitparallel") -> tuple[DataFrame, DataFrame]:
+            method: str = "bitparallel", staged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Valid samples with their sorted panel scores, and the panel."""
     panel = _panel(ws) if panel is None else panel
     members = panel_ops.collect_panel(panel)
-    samples = _valid_samples(ws, extra).select("sample_id", "sequence", "arrived_at", *extra)
+    samples = _valid_samples(ws, extra, staged).select("sample_id", "sequence", "arrived_at", *extra)
     scored = matching.with_panel_scores(matching.spread(samples), members, method=method)
     return scored.drop("sequence"), panel
 
@@ -283,9 +284,10 @@ def classify_sample_files(spark: SparkSession, tables_dir: str, method: str = "b
     Invalid records go to a quarantine table beside it.
     """
     ws = Workspace(spark, tables_dir, "classify")
-    deliveries = ws.read("sample_files")
-    quarantine(current_files(deliveries)).write.parquet(ws.table("quarantine"))
-    scored, _ = _scored(ws, method=method)
+    staged = _staged_table(ws)
+    quarantine_from_staged(ws.read("sample_files", ["file_path", "arrived_at", "content"]), staged) \
+        .write.parquet(ws.table("quarantine"))
+    scored, _ = _scored(ws, method=method, staged=staged)
     matches = matching.classify(scored)
     return _write_read(matches, ws.table("matches"))
 
@@ -384,6 +386,7 @@ def reference_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     matches, panel = _matches(Workspace(spark, tables_dir, "usage"))
     wins = matches.groupBy("ref_id").agg(F.count(F.lit(1)).alias("n_assigned"))
     total = matches.agg(F.count(F.lit(1)).alias("_total"))
+    # ``wins`` has at most one row per panel member and ``total`` one row.
     out = (panel.select("ref_id", "label")
            .join(F.broadcast(wins), "ref_id", "left")
            .crossJoin(F.broadcast(total)))
@@ -406,6 +409,7 @@ def ambiguous_calls(spark: SparkSession, tables_dir: str, max_margin: float = 0.
     calls = matching.strain_calls(scored, panel)
     labels = panel.select(F.col("ref_id").alias("_rid"), F.col("label").alias("_rlabel"))
     close = calls.where(F.col("margin").isNotNull() & (F.col("margin") <= max_margin))
+    # The panel was size-checked when it was collected for scoring.
     return close.join(F.broadcast(labels), F.col("runner_up_id") == F.col("_rid"), "left").select(
         "sample_id", "ref_id", "runner_up_id", "pct_diff", "margin", "is_tie",
         (~F.col("label").eqNullSafe(F.col("_rlabel"))).alias("labels_differ"))

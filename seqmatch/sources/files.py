@@ -171,10 +171,10 @@ def read_sequence_files(spark: SparkSession, path: str, recursive: bool = True)
     One whole file per row, so the line order inside each file is kept.  The
     text source skips empty files and names starting with '_' or '.'.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    df = reader.text(path)
+    df = reader.text(path, wholetext=True)
     return df.select(
         F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("file_path"),
         F.col("value").alias("content"),
