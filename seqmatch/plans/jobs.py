@@ -17,9 +17,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqmatch.functions.dates import utc_date
 from seqmatch.functions.scoring import register_functions
 from seqmatch.operators import matching, panel as panel_ops
 from seqmatch.operators import similarity
@@ -37,10 +38,6 @@ from seqmatch.sources.staging import (current_files, merge_deliveries, read_stag
 # (collected 2020-02-01) and the late one (collected 2023-02-15).
 DEFAULT_MEMBER_IDS = ("EarlyRef_ZQ900101", "LateRef_ZQ900249")
 
-# Staging extras that per-site and per-run reports need.
-SITE_RUN = ("site_code", "run_id")
-
-
 # ---------------------------------------------------------------------------
 # Shared steps
 
@@ -450,7 +447,7 @@ def call_changes_after_reupload(spark: SparkSession, tables_dir: str) -> DataFra
 def calls_by_site_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples per closest member, by submitting site and month of arrival."""
     matches, _ = _matches(Workspace(spark, tables_dir, "site-month"), ("site_code",))
-    month = F.trunc(F.to_date("arrived_at"), "month")
+    month = F.trunc(utc_date("arrived_at"), "month")
     return matches.groupBy("site_code", month.alias("month"), "ref_id").agg(
         F.count(F.lit(1)).alias("n_samples"), F.avg("pct_diff").alias("mean_pct_diff"))
 
@@ -515,7 +512,7 @@ def strain_share_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored, panel = _scored(ws)
     calls = matching.strain_calls(scored, panel, keep=("arrived_at",))
     dated = _with_metadata(ws, calls).where(
-        F.col("collected_on").isNotNull() & (F.col("collected_on") <= F.to_date("arrived_at")))
+        F.col("collected_on").isNotNull() & (F.col("collected_on") <= utc_date("arrived_at")))
     week = F.date_trunc("week", F.col("collected_on")).cast("date")
     return dated.groupBy(week.alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_samples"),
@@ -529,7 +526,7 @@ def late_arrival_calls(spark: SparkSession, tables_dir: str, min_days: int = 30)
     scored, panel = _scored(ws)
     calls = matching.strain_calls(scored, panel, keep=("arrived_at",))
     dated = _with_metadata(ws, calls).where(F.col("collected_on").isNotNull())
-    days = F.datediff(F.to_date("arrived_at"), F.col("collected_on"))
+    days = F.datediff(utc_date("arrived_at"), F.col("collected_on"))
     return dated.where(days > min_days).select(
         "sample_id", "collected_on", "arrived_at", days.cast("int").alias("days_late"), "ref_id", "label")
 
