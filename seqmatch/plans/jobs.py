@@ -421,7 +421,7 @@ def call_changes_after_reupload(spark: SparkSession, tables_dir: str) -> DataFra
     ends = deliveries.groupBy("file_path").agg(
         F.min_by(F.struct("arrived_at", "content"), "arrived_at").alias("first"),
         F.max_by(F.struct("arrived_at", "content"), "arrived_at").alias("latest"),
-        (F.min("content") != F.max("content")).alias("corrected"),
+        (F.min(F.sha2("content", 256)) != F.max(F.sha2("content", 256))).alias("corrected"),
     ).where("corrected")
     versions = ends.select("file_path", F.lit(0).alias("version"), "first.*").unionByName(
         ends.select("file_path", F.lit(1).alias("version"), "latest.*"))
