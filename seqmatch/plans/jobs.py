@@ -197,7 +197,9 @@ def distinct_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct valid sequence, with its smallest sample id and count."""
     ws = Workspace(spark, tables_dir, "distinct")
     samples = _valid_samples(ws)
-    return samples.groupBy("sequence").agg(
+    # Grouping on the SHA-256 digest shuffles 64 characters per sample
+    # instead of the whole sequence; partial aggregation runs map-side.
+    return samples.groupBy(F.sha2("sequence", 256).alias("_digest")).agg(
         F.min("sample_id").alias("rep_sample_id"),
         F.count(F.lit(1)).alias("n_samples"),
         F.first("length").alias("length"),
