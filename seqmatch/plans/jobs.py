@@ -472,22 +472,31 @@ def pct_diff_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per sequencing run: current files, quarantined records, early and late calls."""
+    """Per sequencing run: current files, quarantined records, early and late calls.
+
+    Samples are staged once (with their run) and feed both the quarantine
+    counts and the scoring; file counts come from a per-file aggregate that
+    carries no content.
+    """
     ws = Workspace(spark, tables_dir, "runs")
-    files = current_files(ws.read("sample_files"), ("run_id",))
-    per_file = files.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_files"))
-    quarantined = quarantine(files, ("run_id",)).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_quarantined"))
-    scored, panel = _scored(ws, ("run_id",))
+    deliveries = ws.read("sample_files", ["file_path", "arrived_at", "run_id", "content"])
+    latest = deliveries.groupBy("file_path").agg(F.max_by(
+        F.struct("run_id", (F.col("content") == "").alias("empty")), "arrived_at").alias("_l"))
+    per_file = latest.groupBy(F.col("_l.run_id").alias("run_id")).agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count(F.when(F.col("_l.empty"), 1)).alias("_n_empty"))
+    staged = _staged_table(ws, ("run_id",))
+    bad = staged.where(~F.col("valid")).groupBy("run_id").agg(F.count(F.lit(1)).alias("_n_bad"))
+    scored, panel = _scored(ws, ("run_id",), staged=staged)
     calls = matching.strain_calls(scored, panel, keep=("run_id",))
     per_call = calls.groupBy("run_id").agg(
         F.count(F.when(F.col("label") == "early", 1)).alias("n_early"),
         F.count(F.when(F.col("label") == "late", 1)).alias("n_late"),
         F.avg("pct_diff").alias("mean_pct_diff"))
-    out = per_file.join(quarantined, "run_id", "left").join(per_call, "run_id", "left")
+    out = per_file.join(bad, "run_id", "left").join(per_call, "run_id", "left")
     return out.select(
         "run_id", "n_files",
-        F.coalesce("n_quarantined", F.lit(0)).cast("long").alias("n_quarantined"),
+        (F.col("_n_empty") + F.coalesce("_n_bad", F.lit(0))).cast("long").alias("n_quarantined"),
         F.coalesce("n_early", F.lit(0)).cast("long").alias("n_early"),
         F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
         "mean_pct_diff")
