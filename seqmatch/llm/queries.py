@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqmatch.llm.decontaminate import contamination
+from seqmatch.llm.licenses import scan_licenses
 from seqmatch.llm.quality import fit_quality, quality_score
 from seqmatch.llm.simhash import simhash_components
 from seqmatch.llm.tables import read_table
@@ -38,3 +40,25 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ship_package(spark)
     found = simhash_components(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat benchmark items, and a digest of which items."""
+    found = contamination(read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+                          read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", F.col("n_words").cast("long"), F.col("n_hit").cast("long"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def license_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document: how many, where, and their labels."""
+    found = scan_licenses(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    exact = F.filter("spans", lambda s: s["exact"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+    return found.select(
+        "doc_id", F.col("n_words").cast("long"), F.size(exact).cast("long").alias("n_base"),
+        F.array_min(exact["start"]).cast("long").alias("first_word"),
+        F.array_max(exact["start"]).cast("long").alias("last_word"),
+        labels(exact).alias("base_labels"), labels(F.col("spans")).alias("labels"), "score")

@@ -70,3 +70,14 @@ def pick_rows(docs: DataFrame, picked: DataFrame, id_col: str = "doc_id", text_c
     """
     return (docs.withColumn("row", row_key(id_col, text_col)).dropDuplicates(["row"])
             .join(picked, "row").drop("row"))
+
+
+def word_rows(docs: DataFrame, ahead: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per word of each text: ``row``, ``n_words``, ``pos`` and the words ``w0`` to ``w<ahead - 1>``.
+
+    ``w0`` is the word at ``pos`` and the others follow it; past the end they are null.
+    """
+    words = docs.select(row_key(id_col, text_col).alias("row"), alphanumeric_words(F.col(text_col)).alias("words"))
+    shifted = [F.slice("words", k + 1, F.greatest(F.size("words"), F.lit(1))).alias(f"w{k}") for k in range(ahead)]
+    return (words.select("row", F.size("words").alias("n_words"), F.posexplode(F.arrays_zip(*shifted)).alias("pos", "w"))
+            .select("row", "n_words", "pos", *[F.col("w").getField(f"w{k}").alias(f"w{k}") for k in range(ahead)]))
