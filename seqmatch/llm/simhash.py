@@ -3,9 +3,9 @@
 Each fingerprint is embedded as the bit counts of its 32 two-bit segments.
 The Manhattan distance of two embeddings never exceeds the Hamming distance
 of the fingerprints, so pairs within ``max_bits`` lie close on the grid of
-embeddings: when its 32 axes are dealt into ``max_bits + 3`` bands, at least
-three bands agree exactly.  Fingerprints therefore meet in the grid cells
-spanned by three bands, where the Manhattan bound and then the exact distance
+embeddings: when its 32 axes are dealt into ``max_bits + 4`` bands, at least
+four bands agree exactly.  Fingerprints therefore meet in the grid cells
+spanned by four bands, where the Manhattan bound and then the exact distance
 are checked.  Cells are compared in bounded blocks, each of which returns the
 edges of a spanning forest instead of all its pairs.
 """
@@ -26,6 +26,7 @@ from seqmatch.llm.components import connected_components, merge_labels
 from seqmatch.llm.tables import save
 
 SHINGLE_BLOCK = 1 << 15  # shingles hashed at a time
+AGREEING_BANDS = 4  # more make cells smaller, and a fingerprint's cells more
 CELL_BLOCK = 4096  # fingerprints of one cell compared by one task at a time
 LOW_BITS = 0x5555555555555555
 
@@ -66,11 +67,11 @@ def with_fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: in
 
 def band_masks(max_bits: int) -> list[int]:
     """Masks of the grid axes (two bits each) that span a cell, as signed longs."""
-    n_bands = max_bits + 3
-    if not 0 <= max_bits <= 29:
-        raise ValueError("max_bits must lie between 0 and 29")
+    n_bands = max_bits + AGREEING_BANDS
+    if not 0 <= max_bits <= 32 - AGREEING_BANDS:
+        raise ValueError(f"max_bits must lie between 0 and {32 - AGREEING_BANDS}")
     bands = [sum(3 << (2 * axis) for axis in range(k, 32, n_bands)) for k in range(n_bands)]
-    masks = [sum(three) for three in combinations(bands, 3)]
+    masks = [sum(some) for some in combinations(bands, AGREEING_BANDS)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
