@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqmatch.llm.decontaminate import item_windows, mark_leaks
+from seqmatch.llm.mixing import mixed_documents
+from seqmatch.llm.packing import pack_tokens
 from seqmatch.llm.quality import fit_quality, quality_score
 from seqmatch.llm.queries import GOOD_SCORE
 from seqmatch.llm.simhash import simhash_components
@@ -36,9 +39,31 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return pick_rows(docs, kept).select(docs.columns)
 
 
+def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that repeat no window of words of any ``benchmark`` item."""
+    windows = save(item_windows(read_table(spark, tables_dir, "benchmark")), "item-windows")
+    clean = mark_leaks(docs, windows).where(F.coalesce(F.size("leaks"), F.lit(0)) <= 0)
+    return clean.select("doc.*")
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    mixed = mixed_documents(docs)
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def packed_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Packed rows of token ids."""
+    ship_package(spark)
+    return pack_tokens(docs)
+
+
 STAGES = [
     ("quality classifier", good_documents),
     ("near duplicates", one_of_each),
+    ("benchmark decontamination", without_benchmark),
+    ("source mixing", mixed_sources),
+    ("token packing", packed_rows),
 ]
 
 

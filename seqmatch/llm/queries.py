@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from seqmatch.llm.decontaminate import contamination
 from seqmatch.llm.licenses import scan_licenses
+from seqmatch.llm.mixing import mix
+from seqmatch.llm.packing import pack_tokens
 from seqmatch.llm.quality import fit_quality, quality_score
 from seqmatch.llm.simhash import simhash_components
 from seqmatch.llm.tables import read_table
@@ -62,3 +64,16 @@ def license_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min(exact["start"]).cast("long").alias("first_word"),
         F.array_max(exact["start"]).cast("long").alias("last_word"),
         labels(exact).alias("base_labels"), labels(F.col("spans")).alias("labels"), "score")
+
+
+def mixed_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document the mix of sources takes, beside its source's target."""
+    mixed = mix(read_table(spark, tables_dir, "documents", ["doc_id", "text", "source"]))
+    return (mixed.groupBy("entry", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+            .drop("entry"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed rows of token ids."""
+    ship_package(spark)
+    return pack_tokens(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
