@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqmatch.llm.chat import format_chats
 from seqmatch.llm.decontaminate import contamination
+from seqmatch.llm.embeddings import near_vectors
+from seqmatch.llm.language_model import score_texts
 from seqmatch.llm.licenses import scan_licenses
+from seqmatch.llm.lines import drop_shared_lines
 from seqmatch.llm.mixing import mix
 from seqmatch.llm.packing import pack_tokens
 from seqmatch.llm.quality import fit_quality, quality_score
@@ -77,3 +81,27 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as packed rows of token ids."""
     ship_package(spark)
     return pack_tokens(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, by a model of those outside the held-out fold."""
+    ship_package(spark)
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"]).withColumn("held_out", _held_out(7))
+    return score_texts(docs, ~F.col("held_out"), keep=("held_out",))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding, compared within its label."""
+    ship_package(spark)
+    return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that many sources share."""
+    return drop_shared_lines(read_table(spark, tables_dir, "documents", ["doc_id", "text", "source"]))
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation with its roles in order, as text for training."""
+    ship_package(spark)
+    return format_chats(read_table(spark, tables_dir, "conversations"))
