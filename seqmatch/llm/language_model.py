@@ -13,7 +13,7 @@ averaged by how often each feature was seen.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from seqmatch.llm.tables import lower_ascii, save
 
-WIDTH = 32  # classes of very frequent words, and words in each
+WIDTH = 16  # classes of very frequent words, and words in each
 INNER_WORDS = WIDTH * (WIDTH - 2)
-HEAD_WORDS = 1 << 17  # at most so many words, with their counts, go to every task; the rest is joined
+HEAD_WORDS = 1 << 18  # at most so many words, with their counts, go to every task; the rest is joined
 FEATURE_BITS = 15
 SLICES = 256  # of the weight table, summed apart
-STEP_TOKENS = 4096
+STEP_TOKENS = 8192
+BLOCK_TOKENS = 1 << 16
 ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)  # odd multipliers that spread the hashed features
 END = b""  # the token after a text's last word
 LOG10 = float(np.log(10))
@@ -75,20 +76,20 @@ def _features(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     second[starts] = -1
     mix = lambda a, k: (a.astype(np.uint64) * np.uint64(ODD[0]) + np.uint64(k)) * np.uint64(ODD[1])
     pair = mix(before ^ (second << 20), 3)
-    return np.stack([np.full(len(ids), 7, np.uint64), mix(before, 1), mix(second, 2), pair], axis=1)
+    return np.stack([mix(before, 1), mix(second, 2), pair], axis=1)
 
 
 def _rows(features: np.ndarray, group: np.ndarray | int) -> np.ndarray:
     """Weight rows of the features for one softmax: group 0 picks the class, others the word in a class."""
     salted = (features + np.asarray(group, np.uint64).reshape(-1, 1) * np.uint64(ODD[2])) \
         * np.uint64(ODD[0])
-    return (salted >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    return (salted >> np.uint64(64 - FEATURE_BITS)).astype(np.uint16)
 
 
 def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = weights[rows[:, 0]]
+    scores = weights.take(rows[:, 0], axis=0)
     for k in range(1, rows.shape[1]):
-        scores = scores + weights[rows[:, k]]
+        scores += weights.take(rows[:, k], axis=0)
     scores -= scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
@@ -109,26 +110,37 @@ class Trainer:
         self.seen = np.zeros(len(weights), np.float32)
 
     def step(self, rows: np.ndarray, target: np.ndarray) -> None:
-        slope = -np.exp(_log_softmax(self.weights, rows))
+        slope = _log_softmax(self.weights, rows)
+        np.negative(np.exp(slope, out=slope), out=slope)
         slope[np.arange(len(target)), target] += 1
         for column in rows.T:
             order = np.argsort(column, kind="stable")
             ordered = column[order]
             first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-            some, sums = ordered[first], np.add.reduceat(slope[order], first, axis=0)
-            self.squares[some] += (sums ** 2).mean(axis=1)
-            self.weights[some] += self.rate * sums / np.sqrt(self.squares[some])[:, None]
+            some, sums = ordered[first], np.add.reduceat(slope.take(order, axis=0), first, axis=0)
+            squares = self.squares[some] + np.einsum("ij,ij->i", sums, sums) / WIDTH
+            self.squares[some] = squares
+            sums *= (self.rate / np.sqrt(squares))[:, None]
+            self.weights[some] += sums
             self.seen[some] += np.diff(np.append(first, len(column)))
 
 
-def _token_ids(texts: pa.Array, ids: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Ids of a batch of texts' tokens, -1 outside the vocabulary, each text's first position, and the tokens."""
+def _token_blocks(texts: Iterable[str], ids: dict[bytes, int]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Whole texts in blocks of about ``BLOCK_TOKENS`` tokens.
+
+    Gives the tokens' ids, -1 outside the vocabulary, each text's first
+    position, and the tokens.
+    """
     words, starts = [], []
     for text in texts:
         starts.append(len(words))
-        words += (text.as_py() or "").encode().lower().split()
+        words += text.encode().lower().split()
         words.append(END)
-    return np.fromiter((ids.get(w, -1) for w in words), np.int64, len(words)), np.array(starts, np.int64), words
+        if len(words) >= BLOCK_TOKENS:
+            yield np.array([ids.get(w, -1) for w in words]), np.array(starts), words
+            words, starts = [], []
+    if words:
+        yield np.array([ids.get(w, -1) for w in words]), np.array(starts), words
 
 
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +165,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1, rate: float
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             trainer = Trainer(shared.value, rate)
-            for batch in batches:
-                found, starts, _ = _token_ids(batch.column(0), ids.value)
+            texts = (text.as_py() for batch in batches for text in batch.column(0))
+            for found, starts, _ in _token_blocks(texts, ids.value):
                 features, (groups, inner) = _features(found, starts), _targets(found)
                 for at in range(0, len(found), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
@@ -216,28 +228,32 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     logs = context.broadcast(np.log(np.append(vocabulary.counts, 0) + 1.0))
     middle, rest = vocabulary.middle_weight(), vocabulary.rest_weight()
 
+    def sums_of(found: np.ndarray, starts: np.ndarray, words: list[bytes]) -> pd.DataFrame:
+        features, (groups, inner) = _features(found, starts), _targets(found)
+        log_count, value = logs.value[found], np.empty(len(found))
+        for at in range(0, len(found), STEP_TOKENS):
+            part = slice(at, at + STEP_TOKENS)
+            group = groups[part]
+            value[part] = _log_softmax(shared.value, _rows(features[part], 0))[np.arange(len(group)), group]
+            own = np.flatnonzero(inner[part]) + at
+            if len(own):
+                word = _log_softmax(shared.value, _rows(features[own], groups[own] + 1))
+                value[own] += word[np.arange(len(own)), found[own] // (WIDTH - 2)]
+        value += np.where(inner, 0, log_count - np.where(found < 0, rest, middle))
+        others = np.flatnonzero(found < 0)
+        cuts = np.searchsorted(others, np.append(starts, len(found)))
+        return pd.DataFrame({
+            "n_tokens": np.diff(np.append(starts, len(found))),
+            "n_known": np.add.reduceat((found >= 0).astype(np.int64), starts),
+            "counted": np.add.reduceat(log_count, starts), "modelled": np.add.reduceat(value, starts),
+            "rest": [[words[i] for i in others[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)]})
+
     @F.pandas_udf("n_tokens long, n_known long, counted double, modelled double, rest array<binary>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found, starts, words = _token_ids(pa.array(texts, pa.string()), ids.value)
-            features, (groups, inner) = _features(found, starts), _targets(found)
-            log_count, value = logs.value[found], np.empty(len(found))
-            for at in range(0, len(found), STEP_TOKENS):
-                part = slice(at, at + STEP_TOKENS)
-                group = groups[part]
-                value[part] = _log_softmax(shared.value, _rows(features[part], 0))[np.arange(len(group)), group]
-                own = np.flatnonzero(inner[part]) + at
-                if len(own):
-                    word = _log_softmax(shared.value, _rows(features[own], groups[own] + 1))
-                    value[own] += word[np.arange(len(own)), found[own] // (WIDTH - 2)]
-            value += np.where(inner, 0, log_count - np.where(found < 0, rest, middle))
-            ends = np.append(starts[1:], len(found))
-            others = np.flatnonzero(found < 0)
-            cuts = np.searchsorted(others, np.append(starts, len(found)))
-            sums = lambda x: np.add.reduceat(x, starts) if len(starts) else np.empty(0)
-            yield pd.DataFrame({
-                "n_tokens": ends - starts, "n_known": sums((found >= 0).astype(np.int64)), "counted": sums(log_count),
-                "modelled": sums(value), "rest": [[words[i] for i in others[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)]})
+            parts = [sums_of(*block) for block in _token_blocks(texts, ids.value)]
+            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
+                columns=["n_tokens", "n_known", "counted", "modelled", "rest"])
 
     rows = docs.select(F.col(id_col), *keep, scored(text).alias("s"))
     rows = save(rows.select(id_col, *keep, "s.*", F.monotonically_increasing_id().alias("entry")), "scored")
