@@ -104,10 +104,10 @@ def weighted_panel_costs(sequence: Column | str, refs: Sequence[str], ins: int,
     return _once(_weighted)(_col(sequence))
 
 
-# SQL bodies of the session functions; they never fail on zero or null input.
+# SQL bodies of the session functions; null for null input, 0 for two empty sequences.
 PCT_DIFF_SQL = (
     "CREATE OR REPLACE TEMPORARY FUNCTION pct_diff(distance BIGINT, max_len BIGINT) "
-    "RETURNS DOUBLE RETURN CASE WHEN max_len = 0 THEN CAST(0 AS DOUBLE) "
+    "RETURNS DOUBLE RETURN CASE WHEN distance IS NULL OR max_len IS NULL THEN NULL WHEN max_len = 0 THEN CAST(0 AS DOUBLE) "
     "ELSE CAST(100 AS DOUBLE) * distance / max_len END"
 )
 PCT_SIM_SQL = (

@@ -40,7 +40,7 @@ def panel_from_files(ref_files: DataFrame, ref_meta: DataFrame) -> DataFrame:
     content = F.col("content")
     after_header = F.when(
         F.startswith(content, F.lit(">")),
-        F.when(F.instr(content, "\n") > 0, F.substring(content, F.instr(content, "\n") + 1, 1 << 30))
+        F.when(F.instr(content, "\n") > 0, F.substring(content, F.instr(content, "\n") + 1, F.length(content)))
         .otherwise(F.lit("")),
     ).otherwise(content)
     seqs = ref_files.select(

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqmatch.functions.dates import utc_date
@@ -207,11 +207,11 @@ def distinct_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct valid sequences per site (HyperLogLog++, 2 % error)."""
+    """Estimated distinct valid sequences per site (HyperLogLog++, 1 % error)."""
     ws = Workspace(spark, tables_dir, "approx-distinct")
     samples = _valid_samples(ws, ("site_code",))
     return samples.groupBy("site_code").agg(
-        F.approx_count_distinct("sequence", 0.02).cast("long").alias("n_distinct"),
+        F.approx_count_distinct("sequence", 0.01).cast("long").alias("n_distinct"),
         F.count(F.lit(1)).alias("n_samples"))
 
 
@@ -384,11 +384,9 @@ def reference_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples won by each panel member, including members that win none."""
     matches, panel = _matches(Workspace(spark, tables_dir, "usage"))
     wins = matches.groupBy("ref_id").agg(F.count(F.lit(1)).alias("n_assigned"))
-    total = matches.agg(F.count(F.lit(1)).alias("_total"))
-    # ``wins`` has at most one row per panel member and ``total`` one row.
-    out = (panel.select("ref_id", "label")
-           .join(F.broadcast(wins), "ref_id", "left")
-           .crossJoin(F.broadcast(total)))
+    # ``wins`` has at most one row per panel member, and every sample is in one of them.
+    out = (panel.select("ref_id", "label").join(F.broadcast(wins), "ref_id", "left")
+           .withColumn("_total", F.coalesce(F.sum("n_assigned").over(Window.partitionBy()), F.lit(0))))
     n = F.coalesce(F.col("n_assigned"), F.lit(0)).cast("long")
     return out.select("ref_id", "label", n.alias("n_assigned"),
                       F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(n / F.col("_total")).alias("share"))

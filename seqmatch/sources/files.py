@@ -77,7 +77,7 @@ def parsed_records(content: Column | str) -> Column:
         lambda rec: F.struct(
             F.substring_index(rec, "\n", 1).alias("header"),
             strip_whitespace(
-                F.when(F.instr(rec, "\n") > 0, F.substring(rec, F.instr(rec, "\n") + 1, 1 << 30))
+                F.when(F.instr(rec, "\n") > 0, F.substring(rec, F.instr(rec, "\n") + 1, F.length(rec)))
                 .otherwise(F.lit(""))
             ).alias("sequence"),
         ),

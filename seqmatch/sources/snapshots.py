@@ -1,8 +1,9 @@
 """Versioned Parquet tables and per-batch logs on a shared file system.
 
-A *snapshot table* is a directory of complete versions (``v000001``, ...);
-writing adds the next version and readers take the newest one that carries
-Spark's ``_SUCCESS`` marker, so a reader never sees a half-written table.
+A *snapshot table* is a directory of complete versions
+(``v000001-<attempt>``, ...); writing adds the next version and readers take
+the newest one that carries Spark's ``_SUCCESS`` marker, so a reader never sees
+a half-written table, and an interrupted write can be repeated.
 
 A *batch log* is a directory with one folder per committed stream batch
 (``b<batch id>-<attempt>``).  Appending a batch that is already committed
@@ -20,8 +21,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{6})$")
-_BATCH = re.compile(r"^b(\d{12})-[0-9a-f]+$")
+_VERSION = re.compile(r"^v(\d{6,})(?:-[0-9a-f]+)?$")
+_BATCH = re.compile(r"^b(\d{12,})-[0-9a-f]+$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,7 +53,7 @@ def latest(spark: SparkSession, path: str) -> str | None:
 def write_next(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of the snapshot table at ``path``."""
     versions = _committed_children(df.sparkSession, path, _VERSION)
-    target = f"{path.rstrip('/')}/v{(versions[-1][0] + 1 if versions else 1):06d}"
+    target = f"{path.rstrip('/')}/v{(versions[-1][0] + 1 if versions else 1):06d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
