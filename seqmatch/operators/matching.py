@@ -219,6 +219,34 @@ def classify_within(scored: DataFrame, max_distance: int, id_col: str = "sample_
         b["distance"].alias("distance"), b["pct_diff"].alias("pct_diff"))
 
 
+def recombinants(samples: DataFrame, members: PanelMembers) -> DataFrame:
+    """Samples of which no single member is the closest, ties included, in both halves.
+
+    The first half is the first ``floor(length / 2)`` characters, of samples
+    and members alike; each half is scored against the same half of every
+    member.
+    """
+    halves = samples.select(
+        "sample_id", F.expr("left(sequence, length(sequence) div 2)").alias("_first"),
+        F.expr("substring(sequence, length(sequence) div 2 + 1)").alias("_second"))
+    cut = [(s[:len(s) // 2], s[len(s) // 2:]) for s in members.sequences]
+    scored = halves
+    for i, name in enumerate(("first", "second")):
+        half = PanelMembers(members.ids, tuple(c[i] for c in cut))
+        scored = with_panel_scores(scored, half, seq_col=f"_{name}", out=name)
+
+    def closest(scores: str) -> Column:
+        lowest = F.get(F.col(scores), 0)["pct_diff"]
+        return F.transform(F.filter(scores, lambda s: s["pct_diff"] == lowest), lambda s: s["ref_id"])
+
+    return scored.where((F.size("first") > 0) & ~F.arrays_overlap(closest("first"), closest("second"))).select(
+        "sample_id",
+        F.get("first", F.lit(0))["ref_id"].alias("first_ref_id"),
+        F.get("first", F.lit(0))["pct_diff"].alias("first_pct_diff"),
+        F.get("second", F.lit(0))["ref_id"].alias("second_ref_id"),
+        F.get("second", F.lit(0))["pct_diff"].alias("second_pct_diff"))
+
+
 def approx_best(samples: DataFrame, members: PanelMembers, slack: float = 1.0,
                 id_col: str = "sample_id", seq_col: str = "sequence") -> DataFrame:
     """One row per sample with a member whose ``pct_diff`` is within ``slack`` of the best.

@@ -154,10 +154,10 @@ def divergence(panel: DataFrame) -> DataFrame:
 def nearest_neighbour(panel: DataFrame) -> DataFrame:
     """For each member, the other member with the lowest ``pct_diff`` (ties: smaller id)."""
     div = divergence(panel)
-    both = div.select(F.col("ref_a").alias("ref_id"), F.col("ref_b").alias("neighbour_id"),
-                      "distance", "pct_diff").unionByName(
-        div.select(F.col("ref_b").alias("ref_id"), F.col("ref_a").alias("neighbour_id"),
-                   "distance", "pct_diff"))
+    both = div.select("distance", "pct_diff", F.explode(F.array(
+        F.struct(F.col("ref_a").alias("ref_id"), F.col("ref_b").alias("neighbour_id")),
+        F.struct(F.col("ref_b").alias("ref_id"), F.col("ref_a").alias("neighbour_id")))).alias("_p")
+    ).select("_p.*", "distance", "pct_diff")
     best = both.groupBy("ref_id").agg(
         F.min(F.struct("pct_diff", "neighbour_id", "distance")).alias("_b"))
     return best.select("ref_id", "_b.neighbour_id", "_b.distance", "_b.pct_diff")

@@ -26,13 +26,12 @@ from seqmatch.operators import matching, panel as panel_ops
 from seqmatch.operators import similarity
 from seqmatch.operators.model import NearestReference, NearestReferenceModel
 from seqmatch.operators.quality import (assemble_lines, current_metadata, metadata_orphans as _orphans,
-                                        multi_record_files as _multi, quarantine, quarantine_from_staged,
-                                        redeliveries)
+                                        multi_record_files as _multi, quarantine, redeliveries)
 from seqmatch.plans.workspace import Workspace
 from seqmatch.sources import records as record_src
 from seqmatch.sources.files import id_stem, lines_from_files, records_from_files
-from seqmatch.sources.staging import (current_files, merge_deliveries, read_staged, sequence_flags,
-                                      stage_samples, staged_records, write_staged, write_staging)
+from seqmatch.sources.staging import (merge_deliveries, read_staged, sequence_flags, stage_samples,
+                                      staged_records, write_staged, write_staging)
 
 # Ids of the two dated references the panel is built around: the early one
 # (collected 2020-02-01) and the late one (collected 2023-02-15).
@@ -173,14 +172,14 @@ def read_staged_by_ids(spark: SparkSession, tables_dir: str,
 def validate_sample_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: empty current files and staged records that cannot be matched."""
     ws = Workspace(spark, tables_dir, "validate")
-    files = current_files(ws.read("sample_files"))
-    return _write_read(quarantine(files), ws.table("quarantine"))
+    deliveries = ws.read("sample_files")
+    return _write_read(quarantine(deliveries, stage_samples(deliveries)), ws.table("quarantine"))
 
 
 def multi_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current files holding two or more records, with their ids in file order."""
     ws = Workspace(spark, tables_dir, "multi")
-    return _multi(current_files(ws.read("sample_files")))
+    return _multi(ws.read("sample_files"))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +226,7 @@ def sample_metadata_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metadata_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sample ids delivered without metadata, and metadata without a delivered file."""
     ws = Workspace(spark, tables_dir, "orphans")
-    return _orphans(current_files(ws.read("sample_files")), ws.read("sample_meta"))
+    return _orphans(ws.read("sample_files"), ws.read("sample_meta"))
 
 
 # ---------------------------------------------------------------------------
@@ -284,7 +283,7 @@ def classify_sample_files(spark: SparkSession, tables_dir: str, method: str = "b
     """
     ws = Workspace(spark, tables_dir, "classify")
     staged = _staged_table(ws)
-    quarantine_from_staged(ws.read("sample_files", ["file_path", "arrived_at", "content"]), staged) \
+    quarantine(ws.read("sample_files", ["file_path", "arrived_at", "content"]), staged) \
         .write.parquet(ws.table("quarantine"))
     scored, _ = _scored(ws, method=method, staged=staged)
     matches = matching.classify(scored)
@@ -392,6 +391,13 @@ def reference_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.when(F.col("_total") == 0, F.lit(0.0)).otherwise(n / F.col("_total")).alias("share"))
 
 
+def recombinant_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples whose first and second halves are closest to different panel members."""
+    ws = Workspace(spark, tables_dir, "recombinants")
+    members = panel_ops.collect_panel(_panel(ws))
+    return matching.recombinants(matching.spread(_valid_samples(ws).select("sample_id", "sequence")), members)
+
+
 def novel_sample_alerts(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """Samples whose closest member is still more than ``threshold`` percent away."""
     matches, _ = _matches(Workspace(spark, tables_dir, "novel"), ("site_code",))
@@ -419,13 +425,13 @@ def call_changes_after_reupload(spark: SparkSession, tables_dir: str) -> DataFra
     members = panel_ops.collect_panel(panel)
     deliveries = ws.read("sample_files", ["file_path", "arrived_at", "content"])
     ends = deliveries.groupBy("file_path").agg(
-        F.min_by(F.struct("arrived_at", "content"), "arrived_at").alias("first"),
-        F.max_by(F.struct("arrived_at", "content"), "arrived_at").alias("latest"),
+        F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("latest_at"),
         (F.min(F.sha2("content", 256)) != F.max(F.sha2("content", 256))).alias("corrected"),
     ).where("corrected")
-    versions = ends.select("file_path", F.lit(0).alias("version"), "first.*").unionByName(
-        ends.select("file_path", F.lit(1).alias("version"), "latest.*"))
-    recs = staged_records(versions, ("version",)).where("valid")
+    versions = deliveries.join(ends, "file_path").where(
+        (F.col("arrived_at") == F.col("first_at")) | (F.col("arrived_at") == F.col("latest_at"))
+    ).withColumn("version", (F.col("arrived_at") == F.col("latest_at")).cast("int"))
+    recs = staged_records(versions, ("version",)).where("valid").dropDuplicates(["source_path", "seq_id", "version"])
     recs = _write_read(recs.select(F.col("source_path").alias("file_path"), "seq_id", "version", "sequence"),
                        ws.table("versions"))
     scored = matching.with_panel_scores(matching.spread(recs, "file_path"), members)
@@ -529,6 +535,38 @@ def strain_share_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("late_share", F.col("n_late") / F.col("n_samples"))
 
 
+def lineage_share_by_site_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of each closest member among a site's samples, by collection week.
+
+    Every member that a site ever saw has a row in each of the site's weeks,
+    so that a displaced lineage falls to 0 instead of vanishing.
+    """
+    ws = Workspace(spark, tables_dir, "lineage-weeks")
+    matches, _ = _matches(ws, ("site_code",))
+    dated = _with_metadata(ws, matches).where(F.col("collected_on") <= utc_date("arrived_at"))
+    week = F.date_trunc("week", F.col("collected_on")).cast("date")
+    counts = dated.groupBy("site_code", week.alias("week_start"), "ref_id").agg(F.count(F.lit(1)).alias("n"))
+    seen = F.collect_set("ref_id").over(Window.partitionBy("site_code"))
+    weeks = counts.withColumn("_seen", seen).groupBy("site_code", "week_start").agg(
+        F.first("_seen").alias("_seen"), F.sum("n").alias("_total"),
+        F.map_from_entries(F.collect_list(F.struct("ref_id", "n"))).alias("_n"))
+    return weeks.select("*", F.explode("_seen").alias("ref_id")).withColumn(
+        "n_samples", F.coalesce(F.try_element_at("_n", F.col("ref_id")), F.lit(0)).cast("long")).select(
+        "site_code", "week_start", "ref_id", "n_samples", (F.col("n_samples") / F.col("_total")).alias("share"))
+
+
+def panel_coverage_gaps(spark: SparkSession, tables_dir: str, threshold: float = 1.0) -> DataFrame:
+    """Sites and months whose median best-match difference is over ``threshold`` percent.
+
+    Such a site sends samples of a lineage that the panel lacks.
+    """
+    matches, _ = _matches(Workspace(spark, tables_dir, "coverage-gaps"), ("site_code",))
+    month = F.trunc(utc_date("arrived_at"), "month")
+    return matches.groupBy("site_code", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_samples"), F.median("pct_diff").alias("median_pct_diff"),
+    ).where(F.col("median_pct_diff") > threshold)
+
+
 def late_arrival_calls(spark: SparkSession, tables_dir: str, min_days: int = 30) -> DataFrame:
     """Samples that arrived more than ``min_days`` after collection, with their call."""
     ws = Workspace(spark, tables_dir, "late-arrivals")

@@ -55,17 +55,34 @@ def _normalised_content(content: Column) -> Column:
     return F.regexp_replace(content, r"\r(?=\n|$)", "")
 
 
+def _record_texts(content: Column | str) -> Column:
+    """The file cut at its headers.
+
+    Element 0 holds the lines before the first header, after an extra line
+    break; each later element is one headed record: "header\\nline\\nline...".
+    """
+    content = F.col(content) if isinstance(content, str) else content
+    return F.split(F.concat(F.lit("\n"), _normalised_content(content)), "\n>", -1)
+
+
+def _is_headless(parts: Column) -> Column:
+    """Whether the lines before the first header form a record: 1 or 0."""
+    return F.when(F.length(strip_whitespace(F.get(parts, 0))) > 0, 1).otherwise(0)
+
+
+def record_count(content: Column | str) -> Column:
+    """How many records :func:`parsed_records` finds in a file."""
+    parts = _record_texts(content)
+    return F.size(parts) - 1 + _is_headless(parts)
+
+
 def parsed_records(content: Column | str) -> Column:
     """``array<struct<record_no:int, header:string, sequence:string>>`` of a file.
 
     The array is in file order; ``record_no`` counts from 0.  Empty content
     gives an empty array.
     """
-    content = F.col(content) if isinstance(content, str) else content
-    text = F.concat(F.lit("\n"), _normalised_content(content))
-    # Element 0 holds the lines before the first header; each later element
-    # is one headed record: "header\nline\nline...".
-    parts = F.split(text, "\n>", -1)
+    parts = _record_texts(content)
     preamble = strip_whitespace(F.get(parts, 0))
     headless = F.when(
         F.length(preamble) > 0,
@@ -126,47 +143,39 @@ def lines_from_files(files: DataFrame, path_col: str = "file_path", content_col:
     header and blank lines count as positions.  ``seq_id`` is the id of the
     record the line belongs to, as in :func:`records_from_files`.
     """
-    lines = F.split(_normalised_content(F.col(content_col)), "\n", -1)
-    exploded = files.select(
-        F.col(path_col).alias("source_path"),
-        F.when(F.col(content_col) == "", F.array().cast("array<string>")).otherwise(lines).alias("_lines"),
-    ).select(
+    def part_lines(text: Column, part: Column) -> Column:
+        return F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(
+            part.alias("part"), ((part > 0) & (i == 0)).alias("is_header"), line.alias("text")))
+
+    parts = files.select(F.col(path_col).alias("source_path"), _record_texts(content_col).alias("_parts"))
+    lines = parts.select(
+        "source_path", F.size("_parts").alias("_n"), _is_headless(F.col("_parts")).alias("_headless"),
+        # Position 0 is the line break put before the file.
+        F.posexplode(F.flatten(F.transform("_parts", part_lines))).alias("_pos", "_line"))
+    sequence = strip_whitespace(F.col("_line.text"))
+    return lines.where(~F.col("_line.is_header") & (F.length(sequence) > 0)).select(
+        record_ids(file_stem("source_path"), F.col("_n") - 1 + F.col("_headless"),
+                   F.col("_line.part") - 1 + F.col("_headless")).alias("seq_id"),
+        (F.col("_pos") - 1).alias("line_no"),
+        sequence.alias("sequence"),
         "source_path",
-        # Record number of each line: headers seen up to and including it,
-        # minus one when the file opens with a header (no headless record).
-        F.aggregate(
-            "_lines",
-            F.lit(0),
-            lambda acc, ln: acc + F.when(F.startswith(ln, F.lit(">")), 1).otherwise(0),
-        ).alias("_n_headers"),
-        F.posexplode("_lines").alias("line_no", "_line"),
-        F.col("_lines"),
-    )
-    starts_with_header = F.coalesce(F.startswith(F.get(F.col("_lines"), 0), F.lit(">")), F.lit(False))
-    first_header = F.array_position(F.transform("_lines", lambda ln: F.startswith(ln, F.lit(">"))), F.lit(True))
-    preamble_nonblank = F.exists(
-        F.slice(F.col("_lines"), 1, F.when(first_header == 0, F.size("_lines")).otherwise(first_header - 1)),
-        lambda ln: F.length(strip_whitespace(ln)) > 0,
     )
-    headers_before = F.size(
-        F.filter(F.slice(F.col("_lines"), 1, F.col("line_no") + 1), lambda ln: F.startswith(ln, F.lit(">")))
-    )
-    has_headless = (~starts_with_header) & preamble_nonblank
-    n_records = F.col("_n_headers") + F.when(has_headless, 1).otherwise(0)
-    record_no = headers_before - 1 + F.when(has_headless, 1).otherwise(0)
-    body = exploded.where(
-        ~F.startswith(F.col("_line"), F.lit(">")) & (F.length(strip_whitespace(F.col("_line"))) > 0)
-    )
-    return body.select(
-        record_ids(file_stem("source_path"), n_records, record_no).alias("seq_id"),
-        F.col("line_no").cast("int").alias("line_no"),
-        strip_whitespace(F.col("_line")).alias("sequence"),
-        "source_path",
+
+
+def file_rows(text: DataFrame) -> DataFrame:
+    """``file_path, arrived_at, content`` of files read whole by the text source, batch or stream.
+
+    A file arrives when it was last modified.
+    """
+    return text.select(
+        F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("content"),
     )
 
 
 def read_sequence_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Read a directory of sequence files as ``file_path, content`` rows.
+    """Read a directory of sequence files as ``file_path, arrived_at, content`` rows.
 
     One whole file per row, so the line order inside each file is kept.  The
     text source skips empty files and names starting with '_' or '.'.
@@ -174,8 +183,4 @@ def read_sequence_files(spark: SparkSession, path: str, recursive: bool = True)
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    df = reader.text(path, wholetext=True)
-    return df.select(
-        F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("file_path"),
-        F.col("value").alias("content"),
-    )
+    return file_rows(reader.text(path, wholetext=True))

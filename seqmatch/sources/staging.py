@@ -6,9 +6,10 @@ with new content and a later ``arrived_at``.  Staging keeps each file's latest
 delivery, parses it into records, and keeps one row per ``seq_id``: the later
 ``arrived_at``, then the larger ``source_path``.
 
-Both reductions are ``max_by`` aggregations, so Spark combines map-side before
-the shuffle: a file delivered a million times, or one id that holds a third of
-all rows, collapses to one row per map task before anything moves.
+Which delivery holds each id's record is settled on paths, arrivals and record
+counts alone.  The text then moves once, and copies are combined map-side
+first: a file delivered a million times collapses to one row per map task before
+anything moves.
 
 The staging table on disk is a directory of snapshots (``v000001``, ...).  A
 write or merge adds the next snapshot and never touches an earlier one, so a
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seqmatch.sources import snapshots
-from seqmatch.sources.files import file_stem, parsed_records, record_ids, records_from_files
+from seqmatch.sources.files import file_stem, parsed_records, record_count, record_ids, records_from_files
 
 # Letters a staged sequence may hold to be matched: the four bases, U, N and
 # the IUPAC ambiguity codes.
@@ -44,17 +45,25 @@ STAGED_SCHEMA = T.StructType([
 STAGED_COLUMNS = [f.name for f in STAGED_SCHEMA.fields]
 
 
-def current_files(deliveries: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
-    """Latest delivery of each ``file_path`` (exact repeats count once).
+def current_record_counts(deliveries: DataFrame) -> DataFrame:
+    """Latest delivery of each file and its number of records: ``file_path, arrived_at, n_records``.
 
     Rows equal in ``file_path`` and ``arrived_at`` are copies, so the choice
     among them does not matter.
     """
-    cols = ["arrived_at", "content", *extra]
-    latest = deliveries.groupBy("file_path").agg(
-        F.max_by(F.struct(*cols), F.col("arrived_at")).alias("_cur")
-    )
-    return latest.select("file_path", *[F.col(f"_cur.{c}").alias(c) for c in cols])
+    counts = deliveries.select("file_path", "arrived_at", record_count("content").alias("n_records"))
+    return counts.groupBy("file_path").agg(
+        F.max_by("n_records", "arrived_at").alias("n_records"), F.max("arrived_at").alias("arrived_at"))
+
+
+def current_ids(deliveries: DataFrame) -> DataFrame:
+    """The delivery that holds each id's current record: ``seq_id, source_path, arrived_at``."""
+    n = F.col("n_records")
+    numbered = current_record_counts(deliveries).where(n > 0).select(
+        F.col("file_path").alias("source_path"), "arrived_at", "n_records",
+        F.explode(F.sequence(F.lit(0), n - 1)).alias("record_no"))
+    return latest_per_id(numbered.select(
+        record_ids(file_stem("source_path"), n, F.col("record_no")).alias("seq_id"), "source_path", "arrived_at"))
 
 
 def sequence_flags(sequence: Column) -> list[Column]:
@@ -96,8 +105,11 @@ def stage_samples(deliveries: DataFrame, extra: Iterable[str] = ()) -> DataFrame
 
     ``extra`` names delivery columns (such as ``site_code``) to carry along.
     """
-    extra = list(extra)
-    return latest_per_id(staged_records(current_files(deliveries, extra), extra))
+    records = staged_records(deliveries, extra)
+    key = ["seq_id", "source_path", "arrived_at"]
+    # Copies combine before the shuffle, and the join finds them partitioned by its key.
+    once = records.groupBy(*key).agg(*[F.first(c).alias(c) for c in records.columns if c not in key])
+    return once.join(current_ids(deliveries), key, "left_semi").select(records.columns)
 
 
 # ---------------------------------------------------------------------------

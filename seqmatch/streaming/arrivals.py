@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seqmatch.operators import matching
 from seqmatch.operators.panel import PanelMembers
 from seqmatch.sources import snapshots
+from seqmatch.sources.files import file_rows
 from seqmatch.sources.staging import current_file_records, delivery_records, merge_deliveries
 
 DELIVERY_SCHEMA = T.StructType([
@@ -65,9 +66,22 @@ def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
             .parquet(landing_dir))
 
 
+def sequence_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Streaming delivery rows of raw sequence files, each one delivery, as they land in a directory.
+
+    Raw files name no site, instrument or run.
+    """
+    text = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("recursiveFileLookup", True).text(landing_dir, wholetext=True))
+    rows = file_rows(text)
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in DELIVERY_SCHEMA.fields])
+
+
 def scored_log_rows(deliveries: DataFrame, members: PanelMembers) -> DataFrame:
     """Log rows of a batch of deliveries: records with panel scores for the valid ones."""
-    recs = delivery_records(deliveries.dropDuplicates(["file_path", "arrived_at"]), ("site_code", "run_id"))
+    once = matching.spread(deliveries.dropDuplicates(["file_path", "arrived_at"]), "file_path")
+    recs = delivery_records(once, ("site_code", "run_id"))
     recs = recs.withColumn("_to_score", F.when(F.col("valid"), F.col("sequence")))
     scored = matching.with_panel_scores(recs, members, seq_col="_to_score")
     return scored.select(*[f.name for f in LOG_SCHEMA.fields])
@@ -121,7 +135,7 @@ class ArrivalsJob:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = scored_log_rows(matching.spread(batch, "file_path"), self.members)
+        rows = scored_log_rows(batch, self.members)
         self.log.append(rows, batch_id)
         self.refresh(spark)
 
@@ -170,24 +184,21 @@ def start_staging_stream(deliveries: DataFrame, staging_path: str, checkpoint: s
 
 
 def start_novel_alerts(deliveries: DataFrame, members: PanelMembers, sink_dir: str, checkpoint: str,
-                       threshold: float = 5.0, partitions: int | None = None,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       threshold: float = 5.0, trigger: dict | None = None) -> StreamingQuery:
     """Append one alert per delivered record whose best match is over ``threshold`` percent.
 
     Superseded deliveries alert too.  Exact repeats of a delivery are dropped
-    by streaming de-duplication on the alert key; only alert keys are kept in
-    state.  The Parquet sink commits each batch once, so the alerts survive
+    before scoring by streaming de-duplication, whose state keeps only paths
+    and arrivals.  The Parquet sink commits each batch once, so the alerts survive
     restarts exactly once.
     """
-    spark = deliveries.sparkSession
-    n = partitions or 2 * spark.sparkContext.defaultParallelism
-    recs = delivery_records(deliveries, ("site_code",)).where("valid").repartition(n, "file_path")
+    recs = delivery_records(deliveries.dropDuplicates(["file_path", "arrived_at"]), ("site_code",)).where("valid")
     scored = matching.with_panel_scores(recs, members)
     best = F.get(F.col("scores"), 0)
     alerts = scored.where(F.size("scores") > 0).select(
         F.col("seq_id").alias("sample_id"), "file_path", "arrived_at",
         best["ref_id"].alias("ref_id"), best["pct_diff"].alias("pct_diff"), "site_code",
-    ).where(F.col("pct_diff") > threshold).dropDuplicates(["sample_id", "file_path", "arrived_at"])
+    ).where(F.col("pct_diff") > threshold)
     writer = (alerts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink_dir))
     if trigger:

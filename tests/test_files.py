@@ -63,3 +63,11 @@ def test_line_numbers_count_headers_and_blank_lines(spark):
     rows = [(r.seq_id, r.line_no, r.sequence) for r in
             lines_from_files(_files(spark)).where("source_path = 'd/crlf.txt'").orderBy("line_no").collect()]
     assert rows == [("crlf", 1, "ACGT"), ("crlf", 3, "ac")]
+
+
+def test_every_line_of_long_files_has_its_record(spark):
+    # Made-up file: 300 records of 40 lines.
+    content = "".join(f">r{i}\n" + "ACGT\n" * 40 for i in range(300))
+    df = spark.createDataFrame([("d/long.fa", content)], "file_path string, content string")
+    rows = lines_from_files(df).groupBy("seq_id").agg(F.count("*").alias("n"), F.min("line_no").alias("first")).collect()
+    assert {(r.seq_id, r.n, r.first) for r in rows} == {(f"long#{i + 1}", 40, 41 * i + 1) for i in range(300)}

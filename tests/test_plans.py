@@ -55,6 +55,20 @@ def test_staging_reduces_map_side(spark):
     assert plan.count("partial_max_by") >= 2
 
 
+def test_staging_shuffles_text_once(spark):
+    df = spark.createDataFrame([("in/a.fa", None, ">a\nAC")], "file_path string, arrived_at timestamp, content string")
+    staged = stage_samples(df)
+    pending, shuffled = [staged._jdf.queryExecution().executedPlan().initialPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            shuffled.append(node.output().mkString(","))
+        children = node.children()
+        pending += [children.apply(i) for i in range(children.size())]
+    assert sum("first" in columns or "sequence" in columns or "content" in columns for columns in shuffled) == 1
+    assert len(shuffled) >= 3
+
+
 def test_id_lookup_reaches_the_scan(spark, samples):
     path = Workspace(spark, "/unused", "plan-test").table("staged")
     df = spark.createDataFrame([("in/007.fa", None, ">x\nAC")], "file_path string, arrived_at timestamp, content string")
