@@ -65,15 +65,17 @@ def _record_texts(content: Column | str) -> Column:
     return F.split(F.concat(F.lit("\n"), _normalised_content(content)), "\n>", -1)
 
 
-def _is_headless(parts: Column) -> Column:
+def _is_headless(preamble: Column) -> Column:
     """Whether the lines before the first header form a record: 1 or 0."""
-    return F.when(F.length(strip_whitespace(F.get(parts, 0))) > 0, 1).otherwise(0)
+    return F.when(F.length(strip_whitespace(preamble)) > 0, 1).otherwise(0)
 
 
 def record_count(content: Column | str) -> Column:
     """How many records :func:`parsed_records` finds in a file."""
-    parts = _record_texts(content)
-    return F.size(parts) - 1 + _is_headless(parts)
+    text = F.concat(F.lit("\n"), F.col(content) if isinstance(content, str) else content)
+    without_headers = F.replace(text, F.lit("\n>"), F.lit(""))
+    n_headers = ((F.octet_length(text) - F.octet_length(without_headers)) / 2).cast("int")
+    return n_headers + _is_headless(F.substring_index(text, "\n>", 1))
 
 
 def parsed_records(content: Column | str) -> Column:
@@ -149,7 +151,7 @@ def lines_from_files(files: DataFrame, path_col: str = "file_path", content_col:
 
     parts = files.select(F.col(path_col).alias("source_path"), _record_texts(content_col).alias("_parts"))
     lines = parts.select(
-        "source_path", F.size("_parts").alias("_n"), _is_headless(F.col("_parts")).alias("_headless"),
+        "source_path", F.size("_parts").alias("_n"), _is_headless(F.get("_parts", F.lit(0))).alias("_headless"),
         # Position 0 is the line break put before the file.
         F.posexplode(F.flatten(F.transform("_parts", part_lines))).alias("_pos", "_line"))
     sequence = strip_whitespace(F.col("_line.text"))

@@ -57,13 +57,14 @@ def current_record_counts(deliveries: DataFrame) -> DataFrame:
 
 
 def current_ids(deliveries: DataFrame) -> DataFrame:
-    """The delivery that holds each id's current record: ``seq_id, source_path, arrived_at``."""
+    """The delivery that holds each id's current record: ``seq_id, source_path, arrived_at, n_records``."""
     n = F.col("n_records")
     numbered = current_record_counts(deliveries).where(n > 0).select(
         F.col("file_path").alias("source_path"), "arrived_at", "n_records",
         F.explode(F.sequence(F.lit(0), n - 1)).alias("record_no"))
     return latest_per_id(numbered.select(
-        record_ids(file_stem("source_path"), n, F.col("record_no")).alias("seq_id"), "source_path", "arrived_at"))
+        record_ids(file_stem("source_path"), n, F.col("record_no")).alias("seq_id"), "source_path", "arrived_at",
+        "n_records"))
 
 
 def sequence_flags(sequence: Column) -> list[Column]:
@@ -105,11 +106,14 @@ def stage_samples(deliveries: DataFrame, extra: Iterable[str] = ()) -> DataFrame
 
     ``extra`` names delivery columns (such as ``site_code``) to carry along.
     """
-    records = staged_records(deliveries, extra)
-    key = ["seq_id", "source_path", "arrived_at"]
+    extra = list(extra)
+    ids = current_ids(deliveries).groupBy(F.col("source_path").alias("file_path"), "arrived_at").agg(
+        # Null when every record of the file is current, as almost always.
+        F.when(F.count(F.lit(1)) < F.max("n_records"), F.collect_list("seq_id")).alias("_ids"))
     # Copies combine before the shuffle, and the join finds them partitioned by its key.
-    once = records.groupBy(*key).agg(*[F.first(c).alias(c) for c in records.columns if c not in key])
-    return once.join(current_ids(deliveries), key, "left_semi").select(records.columns)
+    once = deliveries.groupBy("file_path", "arrived_at").agg(*[F.first(c).alias(c) for c in ("content", *extra)])
+    records = staged_records(once.join(ids, ["file_path", "arrived_at"]), ("_ids", *extra))
+    return records.where(F.col("_ids").isNull() | F.array_contains("_ids", F.col("seq_id"))).drop("_ids")
 
 
 # ---------------------------------------------------------------------------

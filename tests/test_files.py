@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from seqmatch.sources.files import lines_from_files, records_from_files
+from seqmatch.sources.files import lines_from_files, parsed_records, record_count, records_from_files
 
 EDGE_FILES = [
     ("d/crlf.txt", ">h\r\nACGT\r\n\r\nac\r\n"),
@@ -43,6 +43,11 @@ def test_records(spark):
     assert rows[("tabs", "d/tabs.fna")] == ("h  with spaces \t", "ACGTgg")
 
 
+def test_records_are_counted_as_parsed(spark):
+    counts = _files(spark).select("file_path", record_count("content").alias("n"), F.size(parsed_records("content")).alias("want"))
+    assert not [r for r in counts.collect() if r.n != r.want]
+
+
 def test_repeated_rows_repeat(spark):
     df = spark.createDataFrame([("x/a.fa", ">a\nAC\n")] * 3, "file_path string, content string")
     assert records_from_files(df).count() == 3
