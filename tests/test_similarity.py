@@ -55,10 +55,20 @@ def test_near_duplicates_exact(spark):
 
 @pytest.mark.parametrize("use_pivots", [False, True])
 def test_clusters_exact(spark, use_pivots):
-    rows = _made_up_samples(seed=11)
+    _check_clusters(spark, _made_up_samples(seed=11), 1.5, use_pivots)
+
+
+@pytest.mark.parametrize("max_pct", [55.0, 75.0, 100.0])
+def test_clusters_exact_at_wide_limits(spark, max_pct):
+    rng = random.Random(3)
+    rows = [(f"s{i:02d}", "".join(rng.choice("ACGT") for _ in range(rng.randrange(1, 14)))) for i in range(24)]
+    _check_clusters(spark, rows + [("n", "NNNNNNNNNNNN")], max_pct, False)
+
+
+def _check_clusters(spark, rows, max_pct, use_pivots):
     df = spark.createDataFrame(rows, "sample_id string, sequence string")
     pivots = panel_ops.PanelMembers(("p0",), (rows[0][1],)) if use_pivots else None
-    got = {r.sample_id: (r.cluster_id, r.cluster_size) for r in similarity.clusters(df, 1.5, pivots).collect()}
+    got = {r.sample_id: (r.cluster_id, r.cluster_size) for r in similarity.clusters(df, max_pct, pivots).collect()}
     parent = {a: a for a, _ in rows}
 
     def find(x):
@@ -70,7 +80,7 @@ def test_clusters_exact(spark, use_pivots):
         d = unit_distances([s for _, s in rows], sa)
         for j, (b, sb) in enumerate(rows):
             n = max(len(sa), len(sb))
-            if (0.0 if n == 0 else 100.0 * d[j] / n) <= 1.5:
+            if (0.0 if n == 0 else 100.0 * d[j] / n) <= max_pct:
                 ra, rb = find(a), find(b)
                 if ra != rb:
                     parent[max(ra, rb)] = min(ra, rb)
