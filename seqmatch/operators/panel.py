@@ -9,7 +9,8 @@ instead of exhausting the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -102,6 +103,19 @@ def collect_panel(panel: DataFrame, max_members: int = MAX_PANEL_MEMBERS,
     return PanelMembers(tuple(r["ref_id"] for r in rows), tuple(r["sequence"] for r in rows))
 
 
+def panel_blocks(table: DataFrame, members: int = 1_000, size: int = MAX_PANEL_BYTES // 4) -> Iterator[PanelMembers]:
+    """All rows ``(ref_id, sequence)`` of a table of any length, in blocks small enough to ship to tasks.
+
+    Blocks hold about ``members`` rows and ``size`` bytes each.  An empty
+    table gives one empty block.
+    """
+    total = table.agg(F.count(F.lit(1)).alias("n"),
+                      F.coalesce(F.sum(F.octet_length("sequence")), F.lit(0)).alias("bytes")).first()
+    n_blocks = max(1, math.ceil(total["n"] / members), math.ceil(total["bytes"] / size))
+    for block in range(n_blocks):
+        yield collect_panel(table.where(F.pmod(F.xxhash64("ref_id"), F.lit(n_blocks)) == block))
+
+
 def check_broadcastable(table: DataFrame, max_rows: int = MAX_PANEL_MEMBERS) -> DataFrame:
     """Fail unless ``table`` has at most ``max_rows`` rows; returns it for a broadcast join."""
     n = table.count()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seqmatch.functions.dates import utc_date
 from seqmatch.functions.scoring import register_functions
-from seqmatch.operators import matching, panel as panel_ops
+from seqmatch.operators import matching, mutations, panel as panel_ops
 from seqmatch.operators import similarity
 from seqmatch.operators.model import NearestReference, NearestReferenceModel
 from seqmatch.operators.quality import (assemble_lines, current_metadata, metadata_orphans as _orphans,
@@ -405,6 +405,45 @@ def novel_sample_alerts(spark: SparkSession, tables_dir: str, threshold: float =
         "sample_id", "ref_id", "pct_diff", "site_code", "arrived_at")
 
 
+def group_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every edit that samples carry against their closest member, with its share of the member's group."""
+    ws = Workspace(spark, tables_dir, "mutations")
+    members = panel_ops.collect_panel(_panel(ws))
+    samples = matching.spread(_valid_samples(ws).select("sample_id", "sequence"))
+    matches = matching.classify(matching.with_panel_scores(samples, members), keep=("sequence",))
+    edited = mutations.with_edits(matches.select("ref_id", "sequence"), members).select("ref_id", "edits")
+    return mutations.group_mutations(_write_read(edited, ws.table("edits")))
+
+
+def match_novel_samples_to_records(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
+    """For samples over ``threshold`` percent from every member, the closest annotated record.
+
+    Such a record is a candidate for the panel.  The catalogue of records may
+    outgrow what tasks can hold, so the samples meet it block by block.
+    """
+    ws = Workspace(spark, tables_dir, "novel-records")
+    members = panel_ops.collect_panel(_panel(ws))
+    samples = matching.spread(_valid_samples(ws).select("sample_id", "sequence"))
+    matches = matching.classify(matching.with_panel_scores(samples, members), keep=("sequence",))
+    novel = _write_read(matches.where(F.col("pct_diff") > threshold).select(
+        "sample_id", "sequence", F.col("ref_id").alias("panel_ref_id"), F.col("pct_diff").alias("panel_pct_diff")),
+        ws.table("novel"))
+    # A record's id sorts by path, then by number.
+    record_id = F.concat_ws("\n", "file_path", F.lpad(F.col("record_no").cast("string"), 10, "0"), "accession")
+    catalogue = _write_read(record_src.record_sequences(ws.read("record_files")).select(
+        record_id.alias("ref_id"), "sequence"), ws.table("records"))
+    found = ws.table("closest-per-block")
+    for block in panel_ops.panel_blocks(catalogue):
+        matching.classify(matching.with_panel_scores(matching.spread(novel), block), keep=(
+            "panel_ref_id", "panel_pct_diff")).write.mode("append").parquet(found)
+    best = spark.read.parquet(found).groupBy("sample_id").agg(
+        F.min(F.struct("pct_diff", "ref_id", "panel_ref_id", "panel_pct_diff")).alias("_b"))
+    part = F.split("_b.ref_id", "\n")
+    return best.select(
+        "sample_id", part[0].alias("record_path"), part[1].cast("int").alias("record_no"), part[2].alias("accession"),
+        F.col("_b.pct_diff").alias("record_pct_diff"), "_b.panel_ref_id", "_b.panel_pct_diff")
+
+
 def ambiguous_calls(spark: SparkSession, tables_dir: str, max_margin: float = 0.5) -> DataFrame:
     """Strain calls whose best two members are within ``max_margin`` percent."""
     ws = Workspace(spark, tables_dir, "ambiguous")
