@@ -164,13 +164,27 @@ def lines_from_files(files: DataFrame, path_col: str = "file_path", content_col:
     )
 
 
+def decoded_path(url: Column | str) -> Column:
+    """A file's path as it is named, from the URL by which Spark reports it."""
+    return F.url_decode(F.regexp_replace(url, r"\+", "%2B"))
+
+
+def path_below(spark: SparkSession, path: Column, folder: str) -> Column:
+    """The part of a decoded ``path`` below ``folder``, which holds it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.makeQualified(jpath).toUri().getPath().rstrip("/")
+    without_store = F.regexp_replace(path, r"^[^/:]+:(?://[^/]*)?", "")
+    return F.substring(without_store, len(root) + 2, F.length(path))
+
+
 def file_rows(text: DataFrame) -> DataFrame:
     """``file_path, arrived_at, content`` of files read whole by the text source, batch or stream.
 
     A file arrives when it was last modified.
     """
     return text.select(
-        F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("file_path"),
+        decoded_path("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("content"),
     )
