@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqmatch.llm.language_model import score_texts
+from seqmatch.llm.language_model import NODES, WIDTH, ContextModel, score_texts, slice_of
 from tests.llm.rows import DOCS, documents, odd_documents, prose
 
 
@@ -44,3 +44,22 @@ def test_odd_rows(spark):
     assert len(rows) == 12 and all(math.isfinite(r.score) and r.score < 0 for r in rows)
     assert score_texts(odd, F.lit(False)).where("n_known > 0 or score is null").count() == 0
     assert score_texts(spark.createDataFrame([], DOCS), F.lit(True)).count() == 0
+
+
+def test_context_predicts_rare_words(spark):
+    """Each of 3,000 words is followed by one certain word, so context tells even the rarest of them."""
+    follow = lambda i: f"w{i} x{i * 7 % 1500}"
+    docs = documents(spark, [(i, " ".join(follow((i * 37 + k * 11) % 1500) for k in range(60))) for i in range(1500)])
+    found = score_texts(docs, F.col("doc_id") % 5 > 0, slice_tokens=50_000)
+    score, base = found.where("doc_id % 5 = 0").agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.7 * base
+
+
+def test_model_grows_with_texts_and_slices_stay_even():
+    tokens = np.random.default_rng(3).zipf(1.3, 400_000) % 5000
+    hot = np.bincount(tokens, minlength=5000) > 20_000 // 8
+    blocks = np.split(tokens, 40)
+    dealt = np.concatenate([slice_of(b[1:-1], b[:-2], k, hot, 20) for k, b in enumerate(blocks)])
+    assert np.bincount(dealt, minlength=20).max() < 2 * len(dealt) / 20
+    size = lambda n: ContextModel(np.zeros((NODES, WIDTH), np.float32), n).weights.size
+    assert size(4_000_000) >= 8 * size(400_000)
