@@ -1,7 +1,9 @@
 """Near-duplicate embeddings: cosine links found within spherical k-means cells.
 
-Equal vectors count as one with a number of copies.  Each vector belongs to
-the few cells whose centres are nearest, so that close vectors share one.
+Equal vectors count as one with a number of copies.  Each vector is at home in
+the cell whose centre is nearest, and a guest in every lower cell where a
+vector within the threshold could be at home.  So every linked pair meets in
+exactly one cell, and guests are not compared with each other.
 Cells are compared by matrix products in blocks of bounded size; a block
 returns each vector's number of links and the edges of a spanning forest, not
 its pairs.
@@ -20,7 +22,6 @@ from seqmatch.llm.tables import save
 FITTED_VECTORS = 20_000  # at most so many, picked by hash, shape the cells; all are assigned
 CELL_VECTORS = 1000  # wanted per cell
 MOST_CELLS = 1024
-CELLS_EACH = 4
 BLOCK_ROWS = 2048
 
 
@@ -45,9 +46,9 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 def _links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links between the two blocks of one cell, or within one block."""
-    first, second, cell = rows["first"].iloc[0], rows["second"].iloc[0], rows["cell"].iloc[0]
+    first, second = rows["first"].iloc[0], rows["second"].iloc[0]
     rows = rows.sort_values("node", ignore_index=True)
-    x, copies, cells = _unit(rows["vector"]), rows["copies"].to_numpy(), np.stack(rows["cells"].to_numpy())
+    x, copies = _unit(rows["vector"]), rows["copies"].to_numpy()
     own = rows["own"].to_numpy()
     left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
     links, label = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -58,10 +59,6 @@ def _links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if first == second:
             a, b = a[a < b], b[a < b]
         label = merge_labels(label, a, b)
-        # A pair that shares several cells counts in the lowest of them.
-        shared = (cells[a][:, :, None] == cells[b][:, None, :]).any(axis=2) & (cells[a] < cell)
-        once = ~shared.any(axis=1)
-        a, b = a[once], b[once]
         links += np.bincount(a, copies[b], len(rows)).astype(np.int64) + np.bincount(b, copies[a], len(rows)).astype(np.int64)
     node = rows["node"].to_numpy()
     out = pd.DataFrame({"node": node, "root": node[label], "links": links})
@@ -95,24 +92,36 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                   .limit(FITTED_VECTORS).select("vector").toPandas())
         centres = spherical_kmeans(_unit(fitted["vector"]), min(MOST_CELLS, -(-common["count"] // cell_vectors)))
 
+    # For x and y within the threshold's angle, y nearer to c than to x's centre: x.(centre - c) <= sin(angle) |centre - c|.
+    reach = np.sqrt(1 - min(max(threshold, 0), 1) ** 2)
+
     @F.pandas_udf("array<int>")
     def cells_of(vector: pd.Series) -> pd.Series:
-        """The nearest cells in ascending order; vectors of another length have cell 0."""
-        out = pd.Series([np.zeros(1, np.int32)] * len(vector), dtype=object)
+        """The home cell, then those visited; vectors of another length have cell 0."""
+        out = [np.zeros(1, np.int32)] * len(vector)
         fits = np.flatnonzero(vector.str.len() == centres.shape[1])
         if len(fits):
-            near = np.argsort(-(_unit(vector.iloc[fits]) @ centres.T), axis=1, kind="stable")[:, :CELLS_EACH]
-            out.iloc[fits] = pd.Series(list(np.sort(near, axis=1).astype(np.int32)), index=fits, dtype=object)
-        return out
+            near = _unit(vector.iloc[fits]) @ centres.T
+            for i, cosines in zip(fits, near, strict=True):
+                home = int(cosines.argmax())
+                apart = np.linalg.norm(centres[:home] - centres[home], axis=1)
+                guest = np.flatnonzero(cosines[home] - cosines[:home] <= reach * apart + 1e-9)
+                out[i] = np.append(home, guest).astype(np.int32)
+        return pd.Series(out, dtype=object)
 
     placed = save(nodes.withColumn("cells", cells_of("vector")), "cells")
-    members = placed.select("node", "zone", F.explode("cells").alias("cell"))
-    crowd = members.groupBy("zone", "cell").count().where("count > 1").select(
-        "zone", "cell", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
-    met = (placed.withColumn("cell", F.explode("cells")).join(crowd, ["zone", "cell"])
-           .withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("node", "vector", "copies", "cells", "zone", "cell", "own",
+    members = placed.select("node", "vector", "copies", "zone", F.posexplode("cells").alias("visit", "cell"))
+    blocks = lambda those: F.ceil(F.count_if(those) / block_rows).cast("int")
+    crowd = (members.groupBy("zone", "cell").agg(
+        F.count("*").alias("n"), blocks(F.col("visit") == 0).alias("homes"), blocks(F.col("visit") > 0).alias("guests"))
+        .where("n > 1 and homes > 0").drop("n"))
+    # Blocks of guests have negative numbers and meet only those at home.
+    at_home, last = F.col("visit") == 0, F.col("homes") - 1
+    met = (members.join(crowd, ["zone", "cell"])
+           .withColumn("own", F.when(at_home, F.pmod(F.hash("node"), F.col("homes")))
+                       .otherwise(-1 - F.pmod(F.hash("node"), F.col("guests"))))
+           .withColumn("other", F.explode(F.sequence(F.when(at_home, -F.col("guests")).otherwise(0), last)))
+           .select("node", "vector", "copies", "zone", "cell", "own",
                    F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
     links = save(met.groupBy("zone", "cell", "first", "second").applyInPandas(
         lambda rows: _links(rows, threshold), "node long, root long, links long"), "links")

@@ -42,15 +42,12 @@ def test_links_against_all_pairs(spark, cell_vectors, block_rows):
         frame, cell_vectors=cell_vectors, block_rows=block_rows).collect()}
     expected = plain_links(rows)
     assert found.keys() == expected.keys()
-    if cell_vectors == 1000:
-        assert found == expected
-    assert all(found[i][0] <= expected[i][0] for i in found)
-    assert sum(n for n, _ in found.values()) >= 0.97 * sum(n for n, _ in expected.values())
+    assert found == expected
 
 
-def test_recall_on_many_vectors_and_empty_table(spark, small_tables):
+def test_many_cells_and_empty_table(spark, small_tables):
     table = spark.read.parquet(os.path.join(small_tables, "embeddings.parquet"))
     rows = [tuple(r) for r in table.select("vec_id", "embedding", "label").collect()]
-    found = {r.vec_id: r.n_links for r in near_vectors(table, cell_vectors=20).collect()}
-    assert sum(found.values()) >= 0.95 * sum(n for n, _ in plain_links(rows).values())
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table, cell_vectors=20).collect()}
+    assert found == plain_links(rows)
     assert near_vectors(table.limit(0)).count() == 0
