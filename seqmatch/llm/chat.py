@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqmatch.llm.tables import save
@@ -82,6 +82,26 @@ def render(turns: list[list]) -> str:
     return out
 
 
+def _numbered(rows: DataFrame, part_turns: int) -> DataFrame:
+    """``rows`` with their ``part``: every ``part_turns`` rows of a conversation, in order, are one.
+
+    Rows are sorted over all tasks, so that no task holds a whole
+    conversation.  Only those of more than one part are looked up.
+    """
+    start = F.substring("text", 1, 64)  # enough to deal out the rows; whole texts would be sampled to the driver
+    ordered = save(rows.repartitionByRange("conv", "turn", "role", start).sortWithinPartitions("conv", "turn", "role", "text")
+                   .withColumn("at", F.monotonically_increasing_id()), "chat-turns")
+    task = F.shiftright("at", 33)
+    runs = ordered.groupBy("conv", task.alias("task")).agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    conv = Window.partitionBy("conv")
+    earlier = F.sum("n").over(conv.orderBy("task")) - F.col("n")
+    long = (runs.withColumns({"all": F.sum("n").over(conv), "shift": earlier - F.col("first")})
+            .where(F.col("all") > part_turns).select(F.col("conv").alias("_conv"), "task", "shift"))
+    found = ordered.join(F.broadcast(long), F.col("conv").eqNullSafe(F.col("_conv")) & (task == F.col("task")), "left")
+    part = F.coalesce(F.floor((F.col("at") + F.col("shift")) / part_turns), F.lit(0))
+    return found.select("conv", "turn", "role", "text", part.alias("part"))
+
+
 def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
                  text_col: str = "text", part_turns: int = PART_TURNS) -> DataFrame:
     """Repaired and rendered conversations: id, ``part``, ``text``, ``n_turns``, ``cost``.
@@ -90,15 +110,14 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     first.  Rows that repeat are one turn.  Roles are compared in lower case,
     and unknown or null ones take the role that fits; a null text is empty.
     A conversation may end with either side.  Conversations are one part but
-    for those whose turn numbers reach ``part_turns``; parts joined in order
-    give the whole.  ``cost`` is that of the whole conversation.  Rows without
+    for those of more than ``part_turns`` turns; parts joined in order give
+    the whole.  ``cost`` is that of the whole conversation.  Rows without
     a conversation id form one conversation.
     """
     rows = turns.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), F.lower(F.trim(role_col)).alias("role"),
         F.coalesce(text_col, F.lit("")).alias("text")).distinct()
-    part = F.greatest(F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)), F.lit(0))
-    parts = save(rows.groupBy("conv", part.alias("part")).agg(
+    parts = save(_numbered(rows, part_turns).groupBy("conv", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")), "chat-parts")
 
     @F.pandas_udf("array<double>")

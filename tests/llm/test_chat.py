@@ -66,3 +66,16 @@ def test_odd_rows(spark):
                                   "conv_id long, turn long, role string, text string")
     assert format_chats(table).count() == 2
     assert format_chats(table.limit(0)).count() == 0
+
+
+def test_parts_are_bounded_whatever_the_turn_numbers(spark):
+    """Made-up turns without a conversation id, and of one conversation without turn numbers."""
+    rows = [(None, i % 3, "user", f"a{i}") for i in range(100)] + [(1, None, "user", f"b{i}") for i in range(90)] + [
+        (2, 5000, "user", "c")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = format_chats(table, part_turns=20).orderBy("conv_id", "part").collect()
+    words = [re.findall(r"\b[abc]\d*\b", r.text) for r in parts]
+    assert [(r.conv_id, r.part) for r in parts] == [(None, k) for k in range(5)] + [(1, k) for k in range(5)] + [(2, 0)]
+    assert max(map(len, words)) == 20
+    order = sorted(rows[:100], key=lambda r: (r[1], r[3])) + sorted(rows[100:190], key=lambda r: r[3]) + rows[190:]
+    assert sum(words, []) == [r[3] for r in order]
