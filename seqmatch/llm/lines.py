@@ -18,9 +18,9 @@ ESTIMATE_ERROR = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)  # four standard errors
 
 
 def _line_hash(line):
-    """Hash of a line without the white space around it; null for one too short to judge."""
+    """Hash of a line without the white space around it; null for an empty one."""
     bare = F.regexp_replace(line, r"^\s+|\s+$", "")
-    return F.when(F.length(bare) >= 20, F.xxhash64(bare))
+    return F.when(bare != "", F.xxhash64(bare))
 
 
 def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -41,8 +41,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Each document without the lines that ``min_sites`` sites or more share.
 
     Returns id, text, ``n_lines`` and ``n_removed``.  Lines are compared
-    without surrounding white space, and those under 20 characters stay.  A
-    null site counts as none; a null text stays null and has no lines.
+    without surrounding white space, and empty ones stay.  A null site
+    counts as none; a null text stays null and has no lines.
     """
     text = F.col(text_col)
     lines = save(docs.select(row_key(id_col, text_col).alias("row"), F.col(site_col).cast("string").alias("site"),

@@ -18,7 +18,7 @@ def test_equals_plain_count_of_sites(spark):
             sites[line.strip()].add(site)
     for min_sites in (5, 20):
         for r in drop_shared_lines(documents(spark, rows), min_sites=min_sites).collect():
-            kept = [x for x in rows[r.doc_id][1].split("\n") if len(x.strip()) < 20 or len(sites[x.strip()]) < min_sites]
+            kept = [x for x in rows[r.doc_id][1].split("\n") if not x.strip() or len(sites[x.strip()]) < min_sites]
             assert r.text.split("\n") == kept
             assert r.n_lines - r.n_removed == len(kept)
 
