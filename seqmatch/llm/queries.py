@@ -18,6 +18,7 @@ from seqmatch.llm.licenses import scan_licenses
 from seqmatch.llm.lines import drop_shared_lines
 from seqmatch.llm.mixing import mix
 from seqmatch.llm.packing import pack_tokens
+from seqmatch.llm.pieces import decode_pieces, encode_pieces, model_bytes
 from seqmatch.llm.quality import fit_quality, quality_score
 from seqmatch.llm.simhash import simhash_components
 from seqmatch.llm.tables import read_table
@@ -105,3 +106,15 @@ def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation with its roles in order, as text for training."""
     ship_package(spark)
     return format_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as sentence-piece ids and back: how many ids, and digests of ids and decoded text."""
+    ship_package(spark)
+    model = model_bytes()
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    encoded = docs.select("doc_id", encode_pieces("text", model).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"))
