@@ -19,6 +19,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6,})(?:-[0-9a-f]+)?$")
@@ -69,9 +70,8 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 class BatchLog:
     """Append-only, exactly-once log of stream batches at ``path``."""
 
-    def __init__(self, path: str, schema: T.StructType):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.schema = schema
 
     def committed(self, spark: SparkSession) -> dict[int, str]:
         out: dict[int, str] = {}
@@ -83,12 +83,19 @@ class BatchLog:
         """Write the batch unless it is already committed; True when written."""
         if batch_id in self.committed(df.sparkSession):
             return False
-        target = f"{self.path}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").parquet(f"{self.path}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
         return True
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(self.committed(spark)[batch_id])
+
+    def last_before(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame | None:
+        """The last batch before ``batch_id``, or of all, if there is one."""
+        earlier = [i for i in self.committed(spark) if batch_id is None or i < batch_id]
+        return self.read_batch(spark, max(earlier)) if earlier else None
+
     def read(self, spark: SparkSession) -> DataFrame:
+        """All batches, with the number of each in ``batch``."""
         folders = list(self.committed(spark).values())
-        if not folders:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*folders)
+        number = F.regexp_extract("_metadata.file_path", r"/b(\d{12,})-[0-9a-f]+/[^/]*$", 1).cast("long")
+        return spark.read.parquet(*folders).withColumn("batch", number)

@@ -4,24 +4,23 @@ Deliveries land as Parquet files of delivery rows (``file_path, site_code,
 instrument_id, run_id, arrived_at, content``) in a landing directory.  A file
 stream with a declared schema reads them, a few files per trigger.
 
-Every trigger parses its deliveries, scores the valid records against the
-panel and appends the result to a *delivery log*: one row per record, or one
-marker row for a delivery without records.  The log is exactly-once per batch
-id (see :class:`seqmatch.sources.snapshots.BatchLog`), and the stream's
-checkpoint records which files each batch read, so a restart after a stop
-neither loses nor repeats a delivery.
-
-Result tables are views of the log's *current* state: the latest delivery of
-each file, then the latest record of each id - the same rules as batch
-staging.  A sample superseded by a corrected upload therefore drops out of
-every result, whatever order the files arrive in, and the final tables equal
-the batch jobs over the same rows.  Derived tables are rewritten as a new
-snapshot after every trigger.
+Every trigger parses its deliveries and scores the valid records against the
+panel.  Streaming state then tells which records became current and which
+ceased to be (see :mod:`seqmatch.streaming.current`), by the same rules as batch
+staging: the latest delivery of each file, then the latest record of each id.
+Results follow from these changes, so a corrected upload takes back what the
+earlier one gave, whatever order the files arrive in, and the final tables
+equal the batch jobs over the same rows.
+
+State and log go by the stream's checkpoint: a restart neither loses nor
+repeats a delivery.  State grows with the number of files; for many, let the
+session keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,8 @@ from seqmatch.operators import matching
 from seqmatch.operators.panel import PanelMembers
 from seqmatch.sources import snapshots
 from seqmatch.sources.files import file_rows
-from seqmatch.sources.staging import current_file_records, delivery_records, merge_deliveries
+from seqmatch.sources.staging import delivery_records, merge_deliveries
+from seqmatch.streaming.current import Lowest, Tally, current_changes, current_of
 
 DELIVERY_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -43,21 +43,6 @@ DELIVERY_SCHEMA = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("arrived_at", T.TimestampType()),
-    T.StructField("site_code", T.StringType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("empty_file", T.BooleanType()),
-    T.StructField("seq_id", T.StringType()),
-    T.StructField("header", T.StringType()),
-    T.StructField("sequence", T.StringType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("n_ambiguous", T.LongType()),
-    T.StructField("valid", T.BooleanType()),
-    T.StructField("scores", matching.SCORES_TYPE),
-])
-
 
 def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming DataFrame of delivery rows, ``max_files_per_trigger`` files per trigger."""
@@ -78,28 +63,18 @@ def sequence_file_stream(spark: SparkSession, landing_dir: str, max_files_per_tr
                          for f in DELIVERY_SCHEMA.fields])
 
 
-def scored_log_rows(deliveries: DataFrame, members: PanelMembers) -> DataFrame:
-    """Log rows of a batch of deliveries: records with panel scores for the valid ones."""
-    once = matching.spread(deliveries.dropDuplicates(["file_path", "arrived_at"]), "file_path")
-    recs = delivery_records(once, ("site_code", "run_id"))
-    recs = recs.withColumn("_to_score", F.when(F.col("valid"), F.col("sequence")))
-    scored = matching.with_panel_scores(recs, members, seq_col="_to_score")
-    return scored.select(*[f.name for f in LOG_SCHEMA.fields])
-
-
-def current_log(log: DataFrame) -> DataFrame:
-    """Current records of a delivery log: latest delivery per file, then latest record per id."""
-    records = current_file_records(log).where(F.col("seq_id").isNotNull())
-    others = [c for c in records.columns if c != "seq_id"]
-    best = records.groupBy("seq_id").agg(
-        F.max_by(F.struct(*others), F.struct("arrived_at", "file_path")).alias("_b"))
-    return best.select("seq_id", *[F.col(f"_b.{c}").alias(c) for c in others])
+def scored_records(deliveries: DataFrame, members: PanelMembers, all_scores: bool = False) -> DataFrame:
+    """Records of a stream of deliveries, scored if valid: the closest member, or with ``all_scores`` every one.
 
-
-def current_empty_files(log: DataFrame) -> DataFrame:
-    """Files whose latest delivery is empty."""
-    latest = log.groupBy("file_path").agg(F.max_by(F.struct("arrived_at", "empty_file"), "arrived_at").alias("_l"))
-    return latest.where("_l.empty_file").select("file_path", F.col("_l.arrived_at").alias("arrived_at"))
+    A delivery without records gives one row with a null ``seq_id``.
+    """
+    tasks = 2 * deliveries.sparkSession.sparkContext.defaultParallelism
+    recs = delivery_records(deliveries.repartition(tasks, "file_path", "arrived_at"), ("site_code",))
+    scored = matching.with_panel_scores(
+        recs.withColumn("_to_score", F.when(F.col("valid"), F.col("sequence"))), members, seq_col="_to_score")
+    scores = F.col("scores") if all_scores else F.slice("scores", 1, 1)
+    return scored.select("file_path", "arrived_at", "site_code", "empty_file", "seq_id", "length", "valid",
+                         scores.alias("scores"))
 
 
 def matches_view(current: DataFrame) -> DataFrame:
@@ -108,62 +83,69 @@ def matches_view(current: DataFrame) -> DataFrame:
     return matching.classify(scored, keep=("arrived_at",))
 
 
-def quarantine_view(log: DataFrame, current: DataFrame) -> DataFrame:
+def quarantine_view(current: DataFrame) -> DataFrame:
     """Current empty files and invalid records, with the reason."""
-    empty = current_empty_files(log).select(
-        "file_path", F.lit(None).cast("string").alias("seq_id"), "arrived_at", F.lit("empty_file").alias("reason"))
-    bad = current.where(~F.col("valid")).select(
-        "file_path", "seq_id", "arrived_at",
-        F.when(F.col("length") == 0, F.lit("empty_sequence")).otherwise(F.lit("bad_characters")).alias("reason"))
-    return empty.unionByName(bad)
+    bad = current.where("empty_file or (seq_id is not null and not valid)")
+    return bad.select("file_path", "seq_id", "arrived_at", F.when(F.col("empty_file"), "empty_file")
+                      .when(F.col("length") == 0, "empty_sequence").otherwise("bad_characters").alias("reason"))
+
+
+@dataclass(frozen=True)
+class ResultTable:
+    """A result of the stream.
+
+    ``read`` makes it from the current rows, when asked; or, where ``parts``
+    are kept up with every trigger, from these by name.
+    """
+
+    read: Callable[..., DataFrame]
+    parts: dict[str, Tally | Lowest] = field(default_factory=dict)
+    all_scores: bool = False
 
 
 class ArrivalsJob:
-    """A checkpointed stream of deliveries into a delivery log plus derived tables.
+    """A checkpointed stream of deliveries into a log of changes, and result tables kept up from it.
 
-    ``views`` maps a table name to a function of (log, current records)
-    giving that table; each is rewritten as a snapshot under
-    ``<out_dir>/<name>`` after every trigger.
+    The work of a trigger follows its own deliveries: it appends their changes
+    to the log and adds them to the small tables under ``<out_dir>/<name>``.
+    Earlier batches are neither read nor written again.
     """
 
-    def __init__(self, members: PanelMembers, out_dir: str,
-                 views: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] | None = None):
-        self.members = members
-        self.out_dir = out_dir.rstrip("/")
-        self.log = snapshots.BatchLog(f"{self.out_dir}/log", LOG_SCHEMA)
-        self.views = dict(views or {})
+    def __init__(self, members: PanelMembers, out_dir: str, tables: dict[str, ResultTable] | None = None):
+        self.members, self.out_dir, self.tables = members, out_dir.rstrip("/"), dict(tables or {})
+        self.log = snapshots.BatchLog(f"{self.out_dir}/changes")
+
+    def _part(self, table: str, part: str) -> snapshots.BatchLog:
+        return snapshots.BatchLog(f"{self.out_dir}/{table}/{part}")
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = scored_log_rows(batch, self.members)
-        self.log.append(rows, batch_id)
-        self.refresh(spark)
-
-    def refresh(self, spark: SparkSession) -> None:
-        """Rewrite every derived table from the log."""
-        if not self.views:
-            return
-        log = self.log.read(spark)
-        current = current_log(log).persist()
-        try:
-            for name, view in self.views.items():
-                snapshots.write_next(view(log, current), self.table_path(name))
-        finally:
-            current.unpersist()
-
-    def table_path(self, name: str) -> str:
-        return f"{self.out_dir}/{name}"
+        self.log.append(batch, batch_id)
+        changes = self.log.read_batch(spark, batch_id)
+        for name, table in self.tables.items():
+            for part, kept in table.parts.items():
+                log = self._part(name, part)
+                before = log.last_before(spark, batch_id)
+                log.append(kept.step(before, changes, lambda: self.current(spark)), batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Rows of the log that count now."""
+        return current_of(self.log.read(spark))
 
     def table(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-        """The latest snapshot of a derived table."""
-        return snapshots.read_latest(spark, self.table_path(name), schema)
+        """A result table as of the latest trigger."""
+        table = self.tables[name]
+        if not self.log.committed(spark):
+            return spark.createDataFrame([], schema)
+        parts = {part: self._part(name, part).last_before(spark) for part in table.parts}
+        return table.read(**parts) if parts else table.read(self.current(spark))
 
     def start(self, deliveries: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         """Start the stream and return at once; the caller owns the query handle."""
-        writer = deliveries.writeStream.foreachBatch(self._batch).option("checkpointLocation", checkpoint)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        return writer.start()
+        rows = scored_records(deliveries, self.members, any(t.all_scores for t in self.tables.values()))
+        writer = (current_changes(rows).writeStream.outputMode("update").foreachBatch(self._batch)
+                  .option("checkpointLocation", checkpoint))
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def start_staging_stream(deliveries: DataFrame, staging_path: str, checkpoint: str,
