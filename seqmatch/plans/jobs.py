@@ -160,12 +160,16 @@ def merge_new_arrivals(spark: SparkSession, tables_dir: str,
     return read_staged(spark, path)
 
 
-def read_staged_by_ids(spark: SparkSession, tables_dir: str,
-                       ids: Iterable[str] | None = None) -> DataFrame:
-    """Staged samples read back from the staging table, optionally only ``ids``."""
-    ws = Workspace(spark, tables_dir, "read-staged")
-    path = ws.table("staged")
-    write_staged(stage_samples(ws.read("sample_files")), path)
+def read_staged_by_ids(spark: SparkSession, tables_dir: str, ids: Iterable[str] | None = None,
+                       path: str | None = None) -> DataFrame:
+    """Staged samples read back from the staging table, optionally only ``ids``.
+
+    ``path`` names an existing table; without it, the samples are staged first.
+    """
+    if path is None:
+        ws = Workspace(spark, tables_dir, "read-staged")
+        path = ws.table("staged")
+        write_staged(stage_samples(ws.read("sample_files")), path)
     return read_staged(spark, path, ids)
 
 

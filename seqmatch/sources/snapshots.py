@@ -45,20 +45,30 @@ def _committed_children(spark: SparkSession, path: str, pattern: re.Pattern) ->
     return sorted(found)
 
 
+def versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Number and folder of every complete version at ``path``, in order."""
+    return _committed_children(spark, path, _VERSION)
+
+
 def latest(spark: SparkSession, path: str) -> str | None:
     """Newest complete version of the snapshot table at ``path``, if any."""
-    versions = _committed_children(spark, path, _VERSION)
-    return versions[-1][1] if versions else None
+    found = versions(spark, path)
+    return found[-1][1] if found else None
 
 
-def write_next(df: DataFrame, path: str) -> str:
-    """Write ``df`` as the next version of the snapshot table at ``path``."""
-    versions = _committed_children(df.sparkSession, path, _VERSION)
-    target = f"{path.rstrip('/')}/v{(versions[-1][0] + 1 if versions else 1):06d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
+def write_version(df: DataFrame, path: str, number: int, options: dict[str, str] | None = None) -> str:
+    """Write ``df`` as version ``number`` at ``path``, with ``options`` of the Parquet writer."""
+    target = f"{path.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").options(**options or {}).parquet(target)
     return target
 
 
+def write_next(df: DataFrame, path: str, options: dict[str, str] | None = None) -> str:
+    """Write ``df`` as the next version of the snapshot table at ``path``."""
+    found = versions(df.sparkSession, path)
+    return write_version(df, path, found[-1][0] + 1 if found else 1, options)
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newest version with a declared schema, or an empty table."""
     snap = latest(spark, path)

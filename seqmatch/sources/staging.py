@@ -11,10 +11,14 @@ counts alone.  The text then moves once, and copies are combined map-side
 first: a file delivered a million times collapses to one row per map task before
 anything moves.
 
-The staging table on disk is a directory of snapshots (``v000001``, ...).  A
-write or merge adds the next snapshot and never touches an earlier one, so a
-reader always sees one complete version and a failed write leaves the table as
-it was.
+The staging table on disk comes in two forms.  :func:`write_staged` writes a
+snapshot of staged rows, for tables that are made anew each time.  A table
+that deliveries are merged into (:func:`write_staging`, :func:`merge_deliveries`)
+holds the records of all deliveries in parts: a merge adds a part with its own
+deliveries, and what is current is settled when the table is read.
+:func:`compact_staging` writes that down once, so that later reads begin there.
+Neither form ever changes a folder that is complete, so a reader sees a whole
+table and a failed write leaves it as it was.
 """
 
 from __future__ import annotations
@@ -120,36 +124,44 @@ def stage_samples(deliveries: DataFrame, extra: Iterable[str] = ()) -> DataFrame
 # Staging table on disk
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    """Path of the newest complete snapshot of a staging table, if any."""
-    return snapshots.latest(spark, path)
+def _write_part(rows: DataFrame, path: str) -> str:
+    """The next folder at ``path``, in which a search for few ids reads few row groups."""
+    return snapshots.write_next(rows.sortWithinPartitions("seq_id"), path, {"parquet.bloom.filter.enabled#seq_id": "true"})
 
 
 def write_staged(staged: DataFrame, path: str) -> str:
-    """Write ``staged`` as the next snapshot of the table at ``path``; returns it.
+    """Write ``staged`` as the next snapshot of the table at ``path``; returns it."""
+    return _write_part(staged.select(*STAGED_COLUMNS), path)
 
-    Rows are clustered by ``seq_id`` within files, which keeps id lookups
-    selective through Parquet row-group statistics.
-    """
-    return snapshots.write_next(staged.select(*STAGED_COLUMNS).sortWithinPartitions("seq_id"), path)
+
+def with_ids(rows: DataFrame, ids: Iterable[str]) -> DataFrame:
+    """``rows`` whose ``seq_id`` is one of ``ids``, found by Parquet's own filters."""
+    wanted, found = sorted({str(i) for i in ids}), F.lit(False)
+    for at in range(0, len(wanted), 10):  # Spark looks up single values in Parquet only from short lists
+        found = found | F.col("seq_id").isin(wanted[at:at + 10])
+    return rows.where(found)
 
 
 def read_staged(spark: SparkSession, path: str, ids: Iterable[str] | None = None) -> DataFrame:
-    """Staged samples from the latest snapshot, optionally only ``ids``.
+    """Current rows of the staging table at ``path``, of either form, optionally only ``ids``.
 
     Ids compare as exact strings (``007`` stays ``007``); the declared
     schema keeps Spark from inferring anything.  Unknown ids give nothing and
     repeated ids one row.
     """
-    df = snapshots.read_latest(spark, path, STAGED_SCHEMA)
-    if ids is not None:
-        wanted = sorted({str(i) for i in ids})
-        df = df.where(F.col("seq_id").isin(wanted)) if wanted else df.limit(0)
-    return df
-
-
-# Current records of every file, kept beside the staged table so that a merge
-# can tell which earlier records a newer delivery of the same file replaces.
+    merged = _delivered(spark, path)
+    if merged is None:
+        staged = snapshots.read_latest(spark, path, STAGED_SCHEMA)
+        return staged if ids is None else with_ids(staged, ids)
+    if ids is None:
+        return staged_from_records(merged)
+    # A file's later delivery may lack the id, so all rows of the files that ever had it count.
+    ids = list(ids)
+    files = with_ids(merged, ids).select("file_path").distinct()
+    return with_ids(staged_from_records(merged.join(files, "file_path", "left_semi")), ids)
+
+
+# Records of deliveries.  A delivery without any has one row, which supersedes the file's earlier records.
 FILE_STATE_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
@@ -197,42 +209,61 @@ def current_file_records(rows: DataFrame) -> DataFrame:
                      & (once["arrived_at"] == latest["_latest"]), "left_semi")
 
 
-def staged_from_file_records(state: DataFrame) -> DataFrame:
-    """Staged rows (one per id) from current file records."""
-    recs = state.where(F.col("seq_id").isNotNull()).select(
-        "seq_id", "header", "sequence", F.col("file_path").alias("source_path"), "arrived_at",
-        "length", "n_ambiguous", "valid")
-    return latest_per_id(recs)
+def staged_from_records(rows: DataFrame) -> DataFrame:
+    """Staged rows, one per id, from the records of any deliveries.
 
+    Which record is current is settled on names and times; the text moves once.
+    """
+    delivery = ["file_path", "arrived_at"]
+    seen = rows.groupBy("file_path").agg(F.max("arrived_at").alias("arrived_at"))
+    current = rows.select(*delivery, "seq_id").where("seq_id is not null").distinct().join(seen, delivery, "left_semi")
+    winners = current.groupBy("seq_id").agg(F.max(F.struct("arrived_at", "file_path")).alias("_w")).select(
+        "seq_id", "_w.file_path", "_w.arrived_at")
+    key = ["seq_id", *delivery]
+    once = rows.groupBy(*key).agg(*[F.first(c).alias(c) for c in rows.columns if c not in key])
+    return once.join(winners, key).withColumnRenamed("file_path", "source_path").select(*STAGED_COLUMNS)
 
-def _state_path(path: str) -> str:
-    return f"{path.rstrip('/')}/files"
 
+def _parts_path(path: str) -> str:
+    return f"{path.rstrip('/')}/deliveries"
 
-def write_staging(deliveries: DataFrame, path: str) -> str:
-    """Stage deliveries into a new staging table at ``path``; returns the staged snapshot."""
-    state = current_file_records(delivery_records(deliveries)).select(*FILE_STATE_SCHEMA.names)
-    snapshots.write_next(state, _state_path(path))
-    state = snapshots.read_latest(deliveries.sparkSession, _state_path(path), FILE_STATE_SCHEMA)
-    return write_staged(staged_from_file_records(state), path)
+
+def _delivered(spark: SparkSession, path: str) -> DataFrame | None:
+    """Records of all deliveries that may still count, or None if none were ever merged."""
+    compacted = snapshots.versions(spark, f"{_parts_path(path)}/compacted")[-1:]
+    since = compacted[0][0] if compacted else 0
+    folders = [f for _, f in compacted] + [f for n, f in snapshots.versions(spark, _parts_path(path)) if n > since]
+    return spark.read.schema(FILE_STATE_SCHEMA).parquet(*folders) if folders else None
 
 
 def merge_deliveries(spark: SparkSession, path: str, deliveries: DataFrame) -> str:
-    """Merge newly arrived deliveries into the staging table at ``path``.
-
-    Per id the later ``arrived_at`` wins, then the larger ``source_path``,
-    and new ids are inserted.  A newer delivery of a file replaces that
-    file's earlier records - so when a corrected upload splits, merges or
-    empties a file, its stale ids give way - which keeps the table equal to
-    staging all deliveries at once, in any arrival order.  Replaying the same
-    deliveries writes identical snapshots; earlier snapshots stay as they are.
+    """Merge newly arrived deliveries into the staging table at ``path``; returns the new part.
+
+    Only their own records are written, and nothing of the table is read.  A
+    newer delivery of a file replaces that file's earlier records - so when a
+    corrected upload splits, merges or empties a file, its stale ids give
+    way.  Then per id the later ``arrived_at`` wins, then the larger
+    ``source_path``.  The table equals staging all deliveries at once, in any
+    order of arrival, and merging the same ones again changes nothing.
+    """
+    return _write_part(delivery_records(deliveries).select(*FILE_STATE_SCHEMA.names), _parts_path(path))
+
+
+def write_staging(deliveries: DataFrame, path: str) -> str:
+    """Begin the staging table at ``path`` with ``deliveries``."""
+    return merge_deliveries(deliveries.sparkSession, path, deliveries)
+
+
+def compact_staging(spark: SparkSession, path: str) -> None:
+    """Write down each file's current records once, so that reads needn't settle all parts again.
+
+    The parts stay as they are.  Merges may go on meanwhile.
     """
-    old = snapshots.read_latest(spark, _state_path(path), FILE_STATE_SCHEMA)
-    new = delivery_records(deliveries).select(*FILE_STATE_SCHEMA.names)
-    state = current_file_records(old.unionByName(new)).select(*FILE_STATE_SCHEMA.names)
-    snapshots.write_next(state, _state_path(path))
-    state = snapshots.read_latest(spark, _state_path(path), FILE_STATE_SCHEMA)
-    return write_staged(staged_from_file_records(state), path)
+    parts = snapshots.versions(spark, _parts_path(path))
+    rows = _delivered(spark, path)
+    if rows is not None:
+        state = current_file_records(rows).select(*FILE_STATE_SCHEMA.names)
+        snapshots.write_version(state.sortWithinPartitions("seq_id"), f"{_parts_path(path)}/compacted", parts[-1][0])
 
 
 def merge_staged(spark: SparkSession, path: str, arrivals: DataFrame) -> str:

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from seqmatch.plans.workspace import Workspace
-from seqmatch.sources.staging import (merge_deliveries, merge_staged, read_staged, stage_samples, write_staged,
+from seqmatch.sources.staging import (compact_staging, merge_deliveries, merge_staged, read_staged, stage_samples, write_staged,
                                       write_staging)
 
 T0 = dt.datetime(2024, 1, 1)
@@ -95,3 +96,53 @@ def test_merge_matches_full_staging_on_tables(spark, small_tables):
     write_staging(deliveries.where(F.col("arrived_at") < cutoff), path)
     merge_deliveries(spark, path, deliveries.where(F.col("arrived_at") >= cutoff))
     assert _rows(read_staged(spark, path)) == _rows(stage_samples(deliveries))
+
+
+def test_merge_writes_only_its_own_part(spark, deliveries):
+    """Earlier parts are neither read nor written by a merge, and compacting keeps every row."""
+    path = Workspace(spark, "/unused", "parts-test").table("staged")
+    first = write_staging(deliveries.where(F.col("arrived_at") == T0), path)
+    files = list(Path(first.removeprefix("file:")).glob("*.parquet"))
+    content = {f: f.read_bytes() for f in files}
+    for f in files:
+        f.with_name(f".{f.name}.crc").unlink(missing_ok=True)
+        f.write_bytes(b"unreadable")
+    merge_deliveries(spark, path, deliveries.where(F.col("arrived_at") > T0))
+    for f in files:
+        assert f.read_bytes() == b"unreadable"
+        f.write_bytes(content[f])
+    expected = _rows(stage_samples(deliveries))
+    assert _rows(read_staged(spark, path)) == expected
+    compact_staging(spark, path)
+    for f in files:
+        f.write_bytes(b"unreadable")  # reads begin at the compacted rows
+    assert _rows(read_staged(spark, path)) == expected
+    merge_deliveries(spark, path, spark.createDataFrame(
+        [("in/B/run3/pair.fa", T0 + dt.timedelta(days=9), "")], deliveries.schema))
+    assert {r.seq_id for r in read_staged(spark, path).collect()} == {"s1", "s2", "dup", "007"}
+    compact_staging(spark, path)
+    assert {r.seq_id for r in read_staged(spark, path, ["s1", "pair#1", "dup"]).collect()} == {"s1", "dup"}
+
+
+def _scanned(df):
+    """Rows that Parquet hands on before Spark filters them."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_lookup_reads_few_row_groups(spark):
+    path = Workspace(spark, "/unused", "lookup-test").table("staged")
+    rows = spark.range(0, 40_000, 1, 40).select(
+        F.concat(F.lit("s"), F.hash("id")).alias("seq_id"), F.lit("h").alias("header"), F.lit("ACGT").alias("sequence"),
+        F.lit("p").alias("source_path"), F.lit(T0).alias("arrived_at"), F.lit(4).cast("long").alias("length"),
+        F.lit(0).cast("long").alias("n_ambiguous"), F.lit(True).alias("valid"))
+    write_staged(rows, path)
+    ids = [r.seq_id for r in rows.where("id % 3700 = 5").collect()]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = read_staged(spark, path, [*ids, "missing"])
+        assert found.count() == len(ids) == 11 and _scanned(found) <= 12_000
+        assert _scanned(read_staged(spark, path)) == 40_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
