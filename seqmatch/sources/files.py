@@ -78,6 +78,16 @@ def record_count(content: Column | str) -> Column:
     return n_headers + _is_headless(F.substring_index(text, "\n>", 1))
 
 
+def _headed(rec: Column) -> Column:
+    sequence = F.when(F.instr(rec, "\n") > 0, F.substring(rec, F.instr(rec, "\n") + 1, F.length(rec))).otherwise(F.lit(""))
+    return F.struct(F.substring_index(rec, "\n", 1).alias("header"), strip_whitespace(sequence).alias("sequence"))
+
+
+def headed_record(text: Column) -> Column:
+    """``header`` and ``sequence`` of one record's lines, without the ``>``."""
+    return _headed(_normalised_content(text))
+
+
 def parsed_records(content: Column | str) -> Column:
     """``array<struct<record_no:int, header:string, sequence:string>>`` of a file.
 
@@ -93,13 +103,7 @@ def parsed_records(content: Column | str) -> Column:
 
     headed = F.transform(
         F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
-        lambda rec: F.struct(
-            F.substring_index(rec, "\n", 1).alias("header"),
-            strip_whitespace(
-                F.when(F.instr(rec, "\n") > 0, F.substring(rec, F.instr(rec, "\n") + 1, F.length(rec)))
-                .otherwise(F.lit(""))
-            ).alias("sequence"),
-        ),
+        _headed,
     )
     records = F.concat(headless, headed)
     return F.transform(
