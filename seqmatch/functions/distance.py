@@ -17,6 +17,7 @@ through Arrow, and does all joining, ranking and aggregation itself.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -214,56 +215,74 @@ def _qgram_keys(seq: str) -> np.ndarray:
     return keys
 
 
-def approx_best(samples: Sequence[str | None], refs: Sequence[str], slack: float = 1.0
-                ) -> list[tuple[int, int] | None]:
-    """(member index, exact distance) within ``slack`` percent of the best member, per sample.
+@lru_cache(maxsize=4096)
+def _distances_from(refs: tuple[str, ...], j: int) -> np.ndarray:
+    """Distance of member ``j`` to every member."""
+    return unit_distances(refs, refs[j])
 
-    Letters are compared by their low four bits in the profiles, which can
-    only merge q-grams, so the bound stays a lower bound.  Each edit changes
-    at most ``QGRAM`` q-grams on each side, so ``d >= L1 / (2 * QGRAM)``;
-    with the length difference this bounds every member's percent
-    difference from below.  The member nearest by profile is aligned
-    exactly; any other member is aligned only if its bound lies more than
-    ``slack`` below the best found.  A sample equal to a member gets it at
-    distance 0.
+
+@lru_cache(maxsize=4)
+def _profiles(refs: tuple[str, ...]) -> np.ndarray:
+    """How often each q-gram occurs in each member."""
+    return np.stack([np.bincount(_qgram_keys(r), minlength=1 << (4 * QGRAM)) for r in refs])
+
+
+def best_match(samples: Sequence[str | None], refs: Sequence[str], slack: float = 0.0) -> list[tuple[int, int] | None]:
+    """(member index, exact distance) of the best member per sample: least percent difference, then first in ``refs``.
+
+    Few members are aligned.  Bounds rule out the others, from below:
+
+    * each edit changes at most ``QGRAM`` q-grams on each side, so two q-gram
+      profiles bound the distance; the nearest by profile is aligned first.
+      Letters are compared by their low four bits there, which can only merge
+      q-grams, so the bound stays a lower one;
+    * the distance ``d`` to that member and its own distance ``e`` to another
+      put the other at least ``|d - e|`` away.
+
+    With ``slack``, a member may also be one within that many percent of the
+    best, which needs fewer alignments still.  A sample equal to a member gets
+    it, and a null sample or an empty ``refs`` gives null.
     """
-    ref_counts = np.stack([np.bincount(_qgram_keys(r), minlength=1 << (4 * QGRAM)) for r in refs]) \
-        if refs else np.zeros((0, 1 << (4 * QGRAM)), dtype=np.int64)
-    ref_totals = ref_counts.sum(axis=1)
-    ref_lengths = np.array([len(r) for r in refs], dtype=np.int64)
-    exact = {r: j for j, r in reversed(list(enumerate(refs)))}
-    out: list[tuple[int, int] | None] = [None] * len(samples)
-    first: dict[int, list[int]] = {}
-    bounds: dict[int, np.ndarray] = {}
-    for i, s in enumerate(samples):
-        if s is None or not refs:
-            continue
-        if s in exact:
-            out[i] = (exact[s], 0)
-            continue
-        keys, counts = np.unique(_qgram_keys(s), return_counts=True)
-        shared = np.minimum(ref_counts[:, keys], counts).sum(axis=1)
-        l1 = counts.sum() + ref_totals - 2 * shared
-        longer = np.maximum(len(s), ref_lengths)
-        low = np.maximum(np.ceil(l1 / (2 * QGRAM)), np.abs(len(s) - ref_lengths))
-        bounds[i] = np.where(longer == 0, 0.0, 100.0 * low / np.maximum(longer, 1))
-        first.setdefault(int(np.lexsort((np.arange(len(refs)), l1))[0]), []).append(i)
-    best: dict[int, tuple[float, int, int]] = {}
-    for j, idx in first.items():
-        for i, d in zip(idx, unit_distances([samples[i] for i in idx], refs[j]).tolist()):
-            n = max(len(samples[i]), len(refs[j]))
-            best[i] = (0.0 if n == 0 else 100.0 * d / n, j, d)
-    extra: dict[int, list[int]] = {}
-    for i, (pct, j0, _) in best.items():
-        for j in np.nonzero(bounds[i] < pct - slack)[0].tolist():
-            if j != j0:
-                extra.setdefault(j, []).append(i)
-    for j, idx in extra.items():
-        for i, d in zip(idx, unit_distances([samples[i] for i in idx], refs[j]).tolist()):
-            n = max(len(samples[i]), len(refs[j]))
-            cand = (0.0 if n == 0 else 100.0 * d / n, j, d)
-            if cand[:2] < best[i][:2]:
-                best[i] = cand
-    for i, (_, j, d) in best.items():
-        out[i] = (j, d)
-    return out
+    refs, out = tuple(refs), [None] * len(samples)
+    if not refs:
+        return out
+    slot: dict[str, int] = {}
+    for s in samples:
+        if s is not None:
+            slot.setdefault(s, len(slot))
+    distinct = list(slot)
+    counts, totals = _profiles(refs), np.array([max(0, len(r) - QGRAM + 1) for r in refs])
+    ref_lengths, lengths = np.array([len(r) for r in refs]), np.array([len(s) for s in distinct], np.int64)
+    longer = np.maximum(np.maximum(lengths[:, None], ref_lengths), 1)
+    low = np.abs(lengths[:, None] - ref_lengths)
+    exact, nearest = {r: j for j, r in reversed(list(enumerate(refs)))}, np.zeros(len(distinct), np.int64)
+    for i, s in enumerate(distinct):
+        keys, n = np.unique(_qgram_keys(s), return_counts=True)
+        apart = n.sum() + totals - 2 * np.minimum(counts[:, keys], n).sum(axis=1)
+        low[i] = np.maximum(low[i], -(-apart // (2 * QGRAM)))
+        nearest[i] = exact.get(s, apart.argmin())
+
+    def align(j: int, rows: np.ndarray) -> np.ndarray:
+        return unit_distances([distinct[i] for i in rows], refs[j])
+
+    best, distance = nearest.copy(), np.zeros(len(distinct), np.int64)
+    known = np.array([s in exact for s in distinct], bool)
+    for j in np.unique(nearest[~known]).tolist():
+        rows = np.flatnonzero((nearest == j) & ~known)
+        distance[rows] = align(j, rows)
+        if len(rows) > 1:
+            low[rows] = np.maximum(low[rows], np.abs(distance[rows, None] - _distances_from(refs, j)))
+    pct = 100.0 * distance / longer[np.arange(len(distinct)), best]
+    bound = 100.0 * low / longer
+    # Those most likely to win come first, since what they achieve rules out others.
+    for j in np.argsort(bound.sum(axis=0), kind="stable").tolist():
+        open_ = (bound[:, j] < pct - slack) | ((bound[:, j] == pct) & (j < best) & (slack == 0))
+        rows = np.flatnonzero(open_ & ~known & (nearest != j))
+        if len(rows):
+            found = align(j, rows)
+            p = 100.0 * found / longer[rows, j]
+            wins = (p < pct[rows]) | ((p == pct[rows]) & (j < best[rows]))
+            rows, found, p = rows[wins], found[wins], p[wins]
+            best[rows], distance[rows], pct[rows] = j, found, p
+    pairs = list(zip(best.tolist(), distance.tolist(), strict=True))
+    return [None if s is None else pairs[slot[s]] for s in samples]

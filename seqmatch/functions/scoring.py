@@ -123,15 +123,15 @@ def register_functions(spark: SparkSession) -> None:
     spark.udf.register("edit_distance", edit_distance)
 
 
-def approx_panel_match(sequence: Column | str, refs: Sequence[str], slack: float = 1.0) -> Column:
-    """``struct<member:int, distance:long>``: a member within ``slack`` percent of the best."""
+def best_panel_match(sequence: Column | str, refs: Sequence[str], slack: float = 0.0) -> Column:
+    """``struct<member:int, distance:long>``: the best of ``refs``, or one within ``slack`` percent of it."""
     refs = list(refs)
     out_type = T.StructType([T.StructField("member", T.IntegerType()), T.StructField("distance", T.LongType())])
 
     @F.arrow_udf(out_type)
-    def _approx(seqs: pa.Array) -> pa.Array:
-        found = _dist.approx_best(seqs.to_pylist(), refs, slack)
+    def _best(seqs: pa.Array) -> pa.Array:
+        found = _dist.best_match(seqs.to_pylist(), refs, slack)
         return pa.array([None if f is None else {"member": f[0], "distance": f[1]} for f in found],
                         type=pa.struct([("member", pa.int32()), ("distance", pa.int64())]))
 
-    return _once(_approx)(_col(sequence))
+    return _once(_best)(_col(sequence))

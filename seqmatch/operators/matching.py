@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqmatch.functions.scoring import (approx_panel_match, levenshtein, panel_distances, pct_diff, pct_sim,
+from seqmatch.functions.distance import best_match, distance_matrix
+from seqmatch.functions.scoring import (best_panel_match, levenshtein, panel_distances, pct_diff, pct_sim,
                                         weighted_panel_costs)
-from seqmatch.operators.panel import PanelMembers, check_broadcastable
+from seqmatch.operators.panel import MAX_PANEL_BYTES, PanelMembers, PanelTooLarge, broadcast_if_small, collect_panel
 
 SCORE_TYPE = T.StructType([
     T.StructField("pct_diff", T.DoubleType()),
@@ -38,6 +40,10 @@ SCORES_TYPE = T.ArrayType(SCORE_TYPE)
 # Samples per scoring task: about 20 s of work at 1,500 bases and 13 members.
 ROWS_PER_TASK = 4096
 
+# What one task compares at a time when the panel is too large to ship whole.
+BLOCK_SAMPLES, BLOCK_MEMBERS = 1024, 256
+MAX_BLOCK_TASKS = 20_000
+
 
 def spread(samples: DataFrame, key: str = "sample_id", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Hash-partition ``samples`` by ``key`` into enough tasks for scoring.
@@ -92,6 +98,73 @@ def with_panel_scores(samples: DataFrame, members: PanelMembers, seq_col: str =
     return scored.withColumn(out, F.sort_array(scores)).drop("_dist")
 
 
+def with_best_score(samples: DataFrame, members: PanelMembers, seq_col: str = "sequence") -> DataFrame:
+    """Add ``scores`` as :func:`with_panel_scores` does, but with the best member alone.
+
+    Bounds spare most alignments with the others.
+    """
+    if len(members) == 0:
+        return with_panel_scores(samples, members, seq_col)
+    ids, lens = _member_arrays(members)
+    found = samples.withColumn("_m", best_panel_match(seq_col, members.sequences))
+    d, n = F.col("_m.distance"), F.greatest(F.length(seq_col).cast("long"), lens[F.col("_m.member")])
+    score = F.struct(pct_diff(d, n).alias("pct_diff"), ids[F.col("_m.member")].alias("ref_id"), d.alias("distance"),
+                     n.alias("max_len"), pct_sim(d, n).alias("pct_sim"))
+    return found.withColumn("scores", F.when(F.col("_m").isNotNull(), F.array(score))).drop("_m")
+
+
+def score_in_blocks(samples: DataFrame, panel: DataFrame, best_only: bool = False, id_col: str = "sample_id") -> DataFrame:
+    """Add ``scores`` against a panel of any size, as :func:`with_panel_scores` or :func:`with_best_score` do.
+
+    Samples and members are dealt into blocks, every block of samples meets
+    every block of members in a task, and each sample's scores come together
+    at the end.  ``id_col`` tells the samples apart.
+    """
+    panel = panel.select("ref_id", F.col("sequence").alias("member")).where("member is not null")
+    size = panel.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("member")), F.lit(0))).first()
+    n_panel = max(1, math.ceil(size[0] / BLOCK_MEMBERS), math.ceil(size[1] / (MAX_PANEL_BYTES // 4)))
+    n_samples = max(1, math.ceil(samples.count() / BLOCK_SAMPLES))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    block = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    left = samples.select(F.col(id_col).alias("id"), "sequence", block(id_col, n_samples).alias("s"), every(n_panel).alias("p"))
+    right = panel.select("ref_id", "member", block("ref_id", n_panel).alias("p"), every(n_samples).alias("s"))
+    tasks = min(n_samples * n_panel, MAX_BLOCK_TASKS)  # named, or tasks of few bytes would be joined into one
+
+    def score(own: pa.Table, members: pa.Table) -> pa.Table:
+        members = members.sort_by("ref_id")
+        ids, refs = members["ref_id"].to_pylist(), members["member"].to_pylist()
+        texts = own["sequence"].to_pylist()
+        if best_only:
+            found = [[m] if m else [] for m in best_match(texts, refs)]
+        else:
+            found = [list(enumerate(d or [])) for d in distance_matrix(texts, refs)]
+        rows = [[{"ref_id": ids[j], "distance": d, "length": len(refs[j])} for j, d in f] for f in found]
+        kind = pa.list_(pa.struct([("ref_id", pa.string()), ("distance", pa.int64()), ("length", pa.int64())]))
+        return pa.table({"id": own["id"], "found": pa.array(rows, kind)})
+
+    met = left.repartition(tasks, "s", "p").groupBy("s", "p").cogroup(right.repartition(tasks, "s", "p").groupBy("s", "p"))
+    id_type = samples.schema[id_col].dataType.simpleString()
+    found = met.applyInArrow(score, f"id {id_type}, found array<struct<ref_id:string,distance:bigint,length:bigint>>")
+    found = found.groupBy("id").agg(F.flatten(F.collect_list("found")).alias("found"))
+    n = F.length("sequence").cast("long")
+    scores = F.sort_array(F.transform("found", lambda m: F.struct(
+        pct_diff(m["distance"], F.greatest(n, m["length"])).alias("pct_diff"), m["ref_id"].alias("ref_id"),
+        m["distance"].alias("distance"), F.greatest(n, m["length"]).alias("max_len"),
+        pct_sim(m["distance"], F.greatest(n, m["length"])).alias("pct_sim"))))
+    joined = samples.join(found.withColumnRenamed("id", id_col), id_col)
+    return joined.withColumn("scores", F.slice(scores, 1, 1) if best_only else scores).drop("found")
+
+
+def score_samples(samples: DataFrame, panel: DataFrame, method: str = "bitparallel") -> DataFrame:
+    """Add ``scores`` to ``samples``, against a panel of any size; ``method="best"`` gives the best member alone."""
+    try:
+        members = collect_panel(panel)
+    except PanelTooLarge:
+        return score_in_blocks(samples, panel, method == "best")
+    samples = spread(samples)
+    return with_best_score(samples, members) if method == "best" else with_panel_scores(samples, members, method=method)
+
+
 def with_weighted_costs(samples: DataFrame, members: PanelMembers, ins: int = 1, dele: int = 1,
                         sub: int = 1, seq_col: str = "sequence") -> DataFrame:
     """Add ``costs``: ``array<struct<ref_id, cost, max_len, weighted_pct>>`` in ``ref_id`` order.
@@ -184,7 +257,7 @@ def strain_calls(scored: DataFrame, panel: DataFrame, id_col: str = "sample_id",
 
     ``margin`` is the runner-up's ``pct_diff`` minus the winner's; it and
     ``runner_up_id`` are null for a one-member panel.  The panel metadata is
-    joined by broadcast once its size is checked.
+    joined by broadcast if it is small.
     """
     runner = F.get(F.col("scores"), 1)
     calls = scored.where(F.size("scores") > 0).select(
@@ -193,10 +266,10 @@ def strain_calls(scored: DataFrame, panel: DataFrame, id_col: str = "sample_id",
         runner.alias("_r"),
         *keep,
     )
-    meta = check_broadcastable(
+    meta = broadcast_if_small(
         panel.select(F.col("ref_id").alias("_ref"), "label", F.col("collected_on").alias("ref_collected_on")))
     margin = F.col("_r.pct_diff") - F.col("_b.pct_diff")
-    return calls.join(F.broadcast(meta), F.col("_b.ref_id") == F.col("_ref"), "left").select(
+    return calls.join(meta, F.col("_b.ref_id") == F.col("_ref"), "left").select(
         "sample_id",
         F.col("_b.ref_id").alias("ref_id"),
         F.col("_b.distance").alias("distance"),
@@ -257,7 +330,7 @@ def approx_best(samples: DataFrame, members: PanelMembers, slack: float = 1.0,
         return samples.limit(0).select(F.col(id_col).alias("sample_id"), F.lit(None).cast("string").alias("ref_id"),
                                        F.lit(None).cast("double").alias("pct_diff"))
     ids, lens = _member_arrays(members)
-    found = samples.withColumn("_m", approx_panel_match(seq_col, members.sequences, slack))
+    found = samples.withColumn("_m", best_panel_match(seq_col, members.sequences, slack))
     found = found.where(F.col("_m").isNotNull())
     n = F.greatest(F.length(seq_col).cast("long"), lens[F.col("_m.member")])
     return found.select(F.col(id_col).alias("sample_id"), ids[F.col("_m.member")].alias("ref_id"),

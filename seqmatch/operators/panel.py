@@ -3,14 +3,13 @@
 Every matching job scores samples against the panel.  The panel is tiny next
 to the samples (tens of members), so it is sent whole to every task rather
 than joined through a shuffle.  :func:`collect_panel` checks the size before
-anything is collected, so a panel that grows past the limit fails loudly
-instead of exhausting the driver.
+anything is collected.  A panel past the limit meets the samples in blocks
+instead (see :func:`seqmatch.operators.matching.score_in_blocks`).
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,6 +29,10 @@ class PanelError(ValueError):
     """The panel breaks a rule every matching job relies on."""
 
 
+class PanelTooLarge(PanelError):
+    """The panel can't be shipped whole to every task."""
+
+
 def panel_from_files(ref_files: DataFrame, ref_meta: DataFrame) -> DataFrame:
     """Panel rows from reference files (``file_path, content``) and metadata.
 
@@ -83,19 +86,20 @@ class PanelMembers:
         return len(self.ids)
 
 
-def collect_panel(panel: DataFrame, max_members: int = MAX_PANEL_MEMBERS,
-                  max_bytes: int = MAX_PANEL_BYTES) -> PanelMembers:
+def collect_panel(panel: DataFrame, max_members: int | None = None, max_bytes: int | None = None) -> PanelMembers:
     """Bring a size-checked panel to the driver, ordered by ``ref_id``.
 
     Only two numbers are fetched first; the members themselves are collected
-    only when both lie within the limits.  Members with a null sequence are
+    only when both lie within the limits, by default :data:`MAX_PANEL_MEMBERS`
+    and :data:`MAX_PANEL_BYTES`.  Members with a null sequence are
     left out, as they can never match.
     """
+    max_members, max_bytes = max_members or MAX_PANEL_MEMBERS, max_bytes or MAX_PANEL_BYTES
     members = panel.select("ref_id", "sequence").where(F.col("sequence").isNotNull())
     size = members.agg(F.count(F.lit(1)).alias("n"),
                        F.coalesce(F.sum(F.octet_length("sequence")), F.lit(0)).alias("bytes")).first()
     if size["n"] > max_members or size["bytes"] > max_bytes:
-        raise PanelError(
+        raise PanelTooLarge(
             f"panel of {size['n']} members and {size['bytes']} bytes exceeds the broadcast limit "
             f"({max_members} members, {max_bytes} bytes)"
         )
@@ -103,25 +107,9 @@ def collect_panel(panel: DataFrame, max_members: int = MAX_PANEL_MEMBERS,
     return PanelMembers(tuple(r["ref_id"] for r in rows), tuple(r["sequence"] for r in rows))
 
 
-def panel_blocks(table: DataFrame, members: int = 1_000, size: int = MAX_PANEL_BYTES // 4) -> Iterator[PanelMembers]:
-    """All rows ``(ref_id, sequence)`` of a table of any length, in blocks small enough to ship to tasks.
-
-    Blocks hold about ``members`` rows and ``size`` bytes each.  An empty
-    table gives one empty block.
-    """
-    total = table.agg(F.count(F.lit(1)).alias("n"),
-                      F.coalesce(F.sum(F.octet_length("sequence")), F.lit(0)).alias("bytes")).first()
-    n_blocks = max(1, math.ceil(total["n"] / members), math.ceil(total["bytes"] / size))
-    for block in range(n_blocks):
-        yield collect_panel(table.where(F.pmod(F.xxhash64("ref_id"), F.lit(n_blocks)) == block))
-
-
-def check_broadcastable(table: DataFrame, max_rows: int = MAX_PANEL_MEMBERS) -> DataFrame:
-    """Fail unless ``table`` has at most ``max_rows`` rows; returns it for a broadcast join."""
-    n = table.count()
-    if n > max_rows:
-        raise PanelError(f"table of {n} rows exceeds the broadcast limit of {max_rows} rows")
-    return table
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` marked for a broadcast join if it has no more rows than a panel that is shipped whole."""
+    return F.broadcast(table) if table.count() <= MAX_PANEL_MEMBERS else table
 
 
 def select_members(panel: DataFrame, ids: Iterable[str]) -> DataFrame:

@@ -65,16 +65,16 @@ def _valid_samples(ws: Workspace, extra: Iterable[str] = (), staged: DataFrame |
 
 def _scored(ws: Workspace, extra: Iterable[str] = (), panel: DataFrame | None = None,
             method: str = "bitparallel", staged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Valid samples with their sorted panel scores, and the panel."""
+    """Valid samples with their sorted panel scores, or by ``method="best"`` the best alone, and the panel."""
     panel = _panel(ws) if panel is None else panel
-    members = panel_ops.collect_panel(panel)
     samples = _valid_samples(ws, extra, staged).select("sample_id", "sequence", "arrived_at", *extra)
-    scored = matching.with_panel_scores(matching.spread(samples), members, method=method)
+    scored = matching.score_samples(samples, panel, method)
     return scored.drop("sequence"), panel
 
 
 def _matches(ws: Workspace, extra: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
-    scored, panel = _scored(ws, extra)
+    """The closest member of every valid sample, and the panel."""
+    scored, panel = _scored(ws, extra, method="best")
     return matching.classify(scored, keep=("arrived_at", *extra)), panel
 
 
@@ -280,7 +280,7 @@ def weighted_pair_scores(spark: SparkSession, tables_dir: str, ins: int = 1, del
         "sample_id", "_c.ref_id", "_c.cost", "_c.max_len", "_c.weighted_pct")
 
 
-def classify_sample_files(spark: SparkSession, tables_dir: str, method: str = "bitparallel") -> DataFrame:
+def classify_sample_files(spark: SparkSession, tables_dir: str, method: str = "best") -> DataFrame:
     """Flagship: the closest panel member of every valid sample, as the matches table.
 
     Invalid records go to a quarantine table beside it.
@@ -423,12 +423,11 @@ def match_novel_samples_to_records(spark: SparkSession, tables_dir: str, thresho
     """For samples over ``threshold`` percent from every member, the closest annotated record.
 
     Such a record is a candidate for the panel.  The catalogue of records may
-    outgrow what tasks can hold, so the samples meet it block by block.
+    outgrow what tasks can hold, so it meets the samples in blocks.
     """
     ws = Workspace(spark, tables_dir, "novel-records")
-    members = panel_ops.collect_panel(_panel(ws))
-    samples = matching.spread(_valid_samples(ws).select("sample_id", "sequence"))
-    matches = matching.classify(matching.with_panel_scores(samples, members), keep=("sequence",))
+    samples = _valid_samples(ws).select("sample_id", "sequence")
+    matches = matching.classify(matching.score_samples(samples, _panel(ws), "best"), keep=("sequence",))
     novel = _write_read(matches.where(F.col("pct_diff") > threshold).select(
         "sample_id", "sequence", F.col("ref_id").alias("panel_ref_id"), F.col("pct_diff").alias("panel_pct_diff")),
         ws.table("novel"))
@@ -436,16 +435,12 @@ def match_novel_samples_to_records(spark: SparkSession, tables_dir: str, thresho
     record_id = F.concat_ws("\n", "file_path", F.lpad(F.col("record_no").cast("string"), 10, "0"), "accession")
     catalogue = _write_read(record_src.record_sequences(ws.read("record_files")).select(
         record_id.alias("ref_id"), "sequence"), ws.table("records"))
-    found = ws.table("closest-per-block")
-    for block in panel_ops.panel_blocks(catalogue):
-        matching.classify(matching.with_panel_scores(matching.spread(novel), block), keep=(
-            "panel_ref_id", "panel_pct_diff")).write.mode("append").parquet(found)
-    best = spark.read.parquet(found).groupBy("sample_id").agg(
-        F.min(F.struct("pct_diff", "ref_id", "panel_ref_id", "panel_pct_diff")).alias("_b"))
+    best = matching.score_in_blocks(novel, catalogue, best_only=True).where(F.size("scores") > 0).select(
+        "sample_id", "panel_ref_id", "panel_pct_diff", F.get("scores", F.lit(0)).alias("_b"))
     part = F.split("_b.ref_id", "\n")
     return best.select(
         "sample_id", part[0].alias("record_path"), part[1].cast("int").alias("record_no"), part[2].alias("accession"),
-        F.col("_b.pct_diff").alias("record_pct_diff"), "_b.panel_ref_id", "_b.panel_pct_diff")
+        F.col("_b.pct_diff").alias("record_pct_diff"), "panel_ref_id", "panel_pct_diff")
 
 
 def ambiguous_calls(spark: SparkSession, tables_dir: str, max_margin: float = 0.5) -> DataFrame:
@@ -455,8 +450,7 @@ def ambiguous_calls(spark: SparkSession, tables_dir: str, max_margin: float = 0.
     calls = matching.strain_calls(scored, panel)
     labels = panel.select(F.col("ref_id").alias("_rid"), F.col("label").alias("_rlabel"))
     close = calls.where(F.col("margin").isNotNull() & (F.col("margin") <= max_margin))
-    # The panel was size-checked when it was collected for scoring.
-    return close.join(F.broadcast(labels), F.col("runner_up_id") == F.col("_rid"), "left").select(
+    return close.join(panel_ops.broadcast_if_small(labels), F.col("runner_up_id") == F.col("_rid"), "left").select(
         "sample_id", "ref_id", "runner_up_id", "pct_diff", "margin", "is_tie",
         (~F.col("label").eqNullSafe(F.col("_rlabel"))).alias("labels_differ"))
 

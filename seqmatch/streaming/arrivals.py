@@ -70,11 +70,10 @@ def scored_records(deliveries: DataFrame, members: PanelMembers, all_scores: boo
     """
     tasks = 2 * deliveries.sparkSession.sparkContext.defaultParallelism
     recs = delivery_records(deliveries.repartition(tasks, "file_path", "arrived_at"), ("site_code",))
-    scored = matching.with_panel_scores(
-        recs.withColumn("_to_score", F.when(F.col("valid"), F.col("sequence"))), members, seq_col="_to_score")
-    scores = F.col("scores") if all_scores else F.slice("scores", 1, 1)
+    score = matching.with_panel_scores if all_scores else matching.with_best_score
+    scored = score(recs.withColumn("_to_score", F.when(F.col("valid"), F.col("sequence"))), members, seq_col="_to_score")
     return scored.select("file_path", "arrived_at", "site_code", "empty_file", "seq_id", "length", "valid",
-                         scores.alias("scores"))
+                         "scores")
 
 
 def matches_view(current: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from seqmatch.functions.distance import approx_best, unit_distances
+from seqmatch.functions.distance import best_match, unit_distances
 from seqmatch.operators import matching, panel as panel_ops, similarity
 
 
@@ -91,11 +91,24 @@ def _check_clusters(spark, rows, max_pct, use_pivots):
     assert got == want
 
 
-def test_approx_best_bounds():
+def test_best_match_equals_all_alignments():
+    """Ties, copies, empty texts and nulls included, among members that lie close together and far apart."""
+    rng = random.Random(8)
+    root = "".join(rng.choice("ACGT") for _ in range(90))
+    vary = lambda s, n: "".join(rng.choice(["", "A", "CG", "T", c]) if rng.random() < n else c for c in s)
+    for members in (1, 2, 12, 40):
+        refs = [vary(root, rng.choice([0, 0.02, 0.1, 0.6])) for _ in range(members)] + ["ACG", ""][:members % 3]
+        samples = [vary(rng.choice(refs), rng.choice([0, 0.01, 0.05, 0.3])) for _ in range(150)] + ["", None, "A", root, root]
+        for s, found in zip(samples, best_match(samples, refs), strict=True):
+            scores = s is not None and [(100.0 * unit_distances([s], r)[0] / max(len(s), len(r), 1), j) for j, r in enumerate(refs)]
+            assert found == (None if s is None else (min(scores)[1], unit_distances([s], refs[min(scores)[1]])[0]))
+
+
+def test_approximate_match_bounds():
     rng = random.Random(2)
     refs = ["".join(rng.choice("ACGT") for _ in range(300)) for _ in range(6)]
     samples = [_mutate(rng, refs[i % 6], rng.choice([0, 2, 9, 40])) for i in range(120)] + [refs[3], None]
-    found = approx_best(samples, refs, slack=1.0)
+    found = best_match(samples, refs, slack=1.0)
     assert found[-1] is None and found[-2] == (3, 0)
     for s, f in zip(samples[:-1], found[:-1]):
         exact = unit_distances(refs, s)
