@@ -135,7 +135,7 @@ def _run_edges(cell: np.ndarray, fp: np.ndarray, max_bits: int) -> pa.RecordBatc
 
 def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
                        max_bits: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per row of ``docs``: id, ``fp`` and ``component_id``.
+    """One row per row of ``docs``: id, ``fp``, ``component`` (its smallest fingerprint) and ``component_id``.
 
     Documents are linked when their fingerprints differ in at most
     ``max_bits`` bits, and ``component_id`` is the smallest id that links
@@ -150,4 +150,4 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     named = nodes.join(joined.withColumnRenamed("node", "fp"), "fp", "left")
     named = named.withColumn("component", F.coalesce("component", "fp"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(smallest, "component").select("fp", "component_id"), "fp")
+    return prints.join(named.join(smallest, "component").select("fp", "component", "component_id"), "fp")

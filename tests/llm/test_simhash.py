@@ -83,6 +83,11 @@ def test_documents_with_copies_and_odd_rows(spark):
     assert rows[40].component_id == 40
     assert rows[15].component_id == rows[12].component_id == 12
 
+    near = documents(spark, [(None, base), (None, base.replace("river", "stream", 1)), (None, prose(10, 400))])
+    bits = [plain_fingerprint(r.text) for r in near.collect()]
+    groups = {r.component for r in simhash_components(near).collect()}  # known also where no row has an id
+    assert len(groups) == (2 if (bits[0] ^ bits[1]).bit_count() <= 4 else 3)
+
     odd = odd_documents(spark)
     found = simhash_components(odd.withColumn("fp", F.lit("a clashing name")))
     assert found.count() == odd.count()
