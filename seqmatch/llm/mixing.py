@@ -123,18 +123,11 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     **settings) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: once for each epoch that reaches them.
 
-    Where a source's target ends inside a document, its last copy keeps only
-    the words up to there.
+    Documents stay whole.  One in which its source's target ends is taken if
+    the mix takes at least half of its words, and else left out.
     """
     taken = (mix(docs, id_col, text_col, source_col, **settings).where("words > 0")
              .groupBy("row", "entry", "epoch").agg(F.sum("words").alias("_taken"), F.first("size").alias("_size"))
-             .drop("entry", "epoch"))
+             .where("2 * _taken >= _size").select("row"))
     rows = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("row")).dropDuplicates(["row"])
-    text = F.col(f"doc.{text_col}")
-    # Words with the white space after them; white space before the first is a piece of its own.
-    words = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = text.rlike(r"^[\x20\x09-\x0D]").cast("int")
-    cut = F.array_join(F.slice(words, 1, (F.col("_taken") + lead).cast("int")), "")
-    kept = F.when(F.col("_taken") < F.col("_size"), cut).otherwise(text)
-    return rows.join(taken, "row").select(
-        *[kept.alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns])
+    return rows.join(taken, "row").select("doc.*")

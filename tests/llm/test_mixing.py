@@ -65,9 +65,8 @@ def test_documents_as_taken(spark):
     assert out.columns == docs.columns
     texts = {r.doc_id: r.text for r in docs.collect()}
     rows = out.collect()
-    assert sum(len(r.text.split()) for r in rows) == 3000
-    assert all(texts[r.doc_id].startswith(r.text) for r in rows)
-    assert sum(r.text != texts[r.doc_id] for r in rows) <= 2
+    assert all(r.text == texts[r.doc_id] for r in rows)
+    assert abs(len(rows) * 100 - 3000) <= 100  # each source ends within half a document of its target
 
 
 def test_odd_rows(spark):
