@@ -351,7 +351,9 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
             .groupBy("entry").agg(F.sum(F.log(F.col("n") + 1.0)).alias("rare"), F.count("*").alias("n_rare")))
     rare_sum = F.coalesce("rare", F.lit(0.0))
     total = float(np.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1))
-    return (rows.drop("codes", "rest").join(context_scores(rows, vocabulary, rounds, slice_tokens), "entry")
+    # Written down, so that a lost executor or a second use doesn't train the model again.
+    chances = save(context_scores(rows, vocabulary, rounds, slice_tokens), "context-scores")
+    return (rows.drop("codes", "rest").join(chances, "entry")
             .join(rare, "entry", "left").select(
         "row.*", "n_tokens", (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
