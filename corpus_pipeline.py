@@ -33,9 +33,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     ship_package(spark)
     found = simhash_components(docs.withColumn("row", row_key("doc_id", "text")), keep=("row",))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
-    # A group of rows that all lack an id has no component id; its fingerprints stand in.
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("fp "), F.col("fp").cast("string")))
-    kept = found.groupBy(group).agg(F.min_by("row", order).alias("row")).select("row")
+    kept = found.groupBy("component").agg(F.min_by("row", order).alias("row")).select("row")
     return pick_rows(docs, kept).select(docs.columns)
 
 
