@@ -24,6 +24,9 @@ import numpy as np
 # Samples packed into one integer per pass; larger ints only add memory traffic.
 MAX_LANES = 512
 
+# From this length on, pairs are first searched for at most one edit in so many characters.
+LONG_TEXT, EDIT_SHARE = 8_000, 60
+
 
 def _codes(texts: Sequence[str], width: int) -> np.ndarray:
     """Code points of each text, left-aligned in a zero-padded (n, width) matrix."""
@@ -77,6 +80,57 @@ def _packed_pass(patterns: Sequence[str], text: str) -> np.ndarray:
     return len(text) + _lane_popcounts(pv, lanes, width) - _lane_popcounts(mv, lanes, width)
 
 
+def _windows(text: str) -> np.ndarray:
+    """The eight characters from each place on, as one number; texts are Latin-1."""
+    data = np.frombuffer(text.encode("latin-1") + bytes(8), np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(data, 8).copy().view("<u8")[:, 0]
+
+
+def few_edits(a: str, b: str, most: int) -> int | None:
+    """Distance of two Latin-1 texts if it is at most ``most``, else None.
+
+    For each number of edits, finds how far every diagonal of the matrix gets:
+    an edit from where it or its neighbours got before, then along all equal
+    characters.  The work follows the edits, not the product of the lengths.
+    """
+    if abs(len(a) - len(b)) > most:
+        return None
+    bytes_a, bytes_b = (np.frombuffer(t.encode("latin-1"), np.uint8) for t in (a, b))
+    wide_a, wide_b = _windows(a), _windows(b)
+    goal, reach = len(b) - len(a), np.full(2 * most + 3, -2, np.int64)  # place in a, by diagonal
+    for edits in range(most + 1):
+        low, high = most + 1 - edits, most + 2 + edits
+        diagonal = np.arange(low, high) - most - 1  # place in b less place in a
+        if edits:
+            at = np.maximum(np.maximum(reach[low:high] + 1, reach[low - 1:high - 1]), reach[low + 1:high + 1] + 1)
+        else:
+            at = np.zeros(1, np.int64)
+        end = np.minimum(len(a), len(b) - diagonal)  # of the diagonal
+        at = np.minimum(at, end)
+        going = np.flatnonzero((at < end) & (at >= 0) & (at + diagonal >= 0))
+        for _ in range(4):
+            if not len(going):
+                break
+            differ = wide_a[at[going]] ^ wide_b[at[going] + diagonal[going]]
+            same = np.where(differ == 0, 8, np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)) // 8).astype(np.int64)
+            at[going] = np.minimum(at[going] + same, end[going])
+            going = going[(same == 8) & (at[going] < end[going])]
+        for k in going.tolist():  # few diagonals go on for long
+            place, step = int(at[k]), 256
+            while place < end[k]:
+                stop = min(place + step, int(end[k]))
+                unequal = bytes_a[place:stop] != bytes_b[place + diagonal[k]:stop + diagonal[k]]
+                if unequal.any():
+                    place += int(unequal.argmax())
+                    break
+                place, step = stop, 4 * step
+            at[k] = place
+        reach[low:high] = at
+        if abs(goal) <= edits and at[goal + edits] >= len(a):
+            return edits
+    return None
+
+
 def unit_distances(patterns: Sequence[str], text: str) -> np.ndarray:
     """Levenshtein distance (characters, unit costs) of each pattern to ``text``.
 
@@ -90,6 +144,12 @@ def unit_distances(patterns: Sequence[str], text: str) -> np.ndarray:
     if not text:
         return np.fromiter((len(p) for p in patterns), dtype=np.int64, count=n)
     order = sorted(range(n), key=lambda i: len(patterns[i]))
+    if len(text) >= LONG_TEXT and text.isascii():  # long texts are mostly compared with near ones
+        found = {i: few_edits(patterns[i], text, len(text) // EDIT_SHARE) for i in order
+                 if len(patterns[i]) >= LONG_TEXT and patterns[i].isascii()}
+        out[[i for i, d in found.items() if d is not None]] = [d for d in found.values() if d is not None]
+        order = [i for i in order if found.get(i) is None]
+        n = len(order)
     start = 0
     while start < n:
         lo = len(patterns[order[start]])
@@ -148,36 +208,54 @@ def pairwise_distances(left: Sequence[str | None], right: Sequence[str | None])
     return out
 
 
+def _band_costs(patterns: Sequence[str], text: str, ins: int, dele: int, sub: int, band: int) -> np.ndarray:
+    """Least cost of turning ``text`` into each pattern by ways that stay within ``band`` of the main diagonal.
+
+    The matrix is filled one text character at a time for all patterns at
+    once; the in-row insertion chain is a running minimum
+    (``cur[j] = min_k cur[k] + ins * (j - k)``).
+    """
+    n, width = len(text), 2 * band + 1
+    longest = max(map(len, patterns))
+    codes = np.zeros((len(patterns), band + 1 + max(longest, n + band) + 1), np.uint32)
+    codes[:, band + 1:band + 1 + longest] = _codes(patterns, max(longest, 1))[:, :longest]
+    never = np.int64(1) << 40
+    column, steps = np.arange(width) - band, np.arange(width, dtype=np.int64) * ins
+    prev = np.broadcast_to(np.where(column >= 0, column * ins, never), (len(patterns), width)).copy()
+    for i, c in enumerate(text, 1):
+        cur = prev + np.where(codes[:, i:i + width] == ord(c), 0, sub)
+        np.minimum(cur[:, :-1], prev[:, 1:] + dele, out=cur[:, :-1])
+        if i <= band:  # the columns before a pattern's first character
+            cur[:, :band - i] = never
+            cur[:, band - i] = i * dele
+        cur -= steps
+        np.minimum.accumulate(cur, axis=1, out=cur)
+        cur += steps
+        prev = cur
+    return prev[np.arange(len(patterns)), np.array([len(p) for p in patterns]) - n + band]
+
+
 def weighted_distances(patterns: Sequence[str], text: str, ins: int, dele: int, sub: int,
-                       max_lanes: int = 64) -> np.ndarray:
+                       max_lanes: int = 64, band: int = 32) -> np.ndarray:
     """Least cost of edits turning ``text`` into each pattern.
 
     Inserting a character costs ``ins``, deleting one ``dele`` and
-    substituting one ``sub``.  The matrix is filled one text character at a
-    time for a block of patterns at once; the in-row insertion chain is a
-    running minimum (``cur[j] = min_k cur[k] + ins * (j - k)``).
+    substituting one ``sub``.  Only a band around the main diagonal is looked
+    at.  A way that leaves it takes so many insertions and deletions that a
+    cost below theirs is the least; where it isn't, the band doubles.
     """
-    n_pat = len(patterns)
-    out = np.zeros(n_pat, dtype=np.int64)
-    order = sorted(range(n_pat), key=lambda i: len(patterns[i]))
-    for start in range(0, n_pat, max_lanes):
-        idx = order[start:start + max_lanes]
-        block = [patterns[i] for i in idx]
-        lengths = np.array([len(p) for p in block], dtype=np.int64)
-        m = int(lengths.max()) if len(block) else 0
-        codes = _codes(block, max(m, 1))[:, :m]
-        steps = np.arange(m + 1, dtype=np.int64) * ins
-        prev = np.broadcast_to(steps, (len(block), m + 1)).copy()
-        for i, c in enumerate(text, 1):
-            cur = np.empty_like(prev)
-            cur[:, 0] = i * dele
-            if m:
-                diag = prev[:, :-1] + np.where(codes == ord(c), 0, sub)
-                np.minimum(diag, prev[:, 1:] + dele, out=cur[:, 1:])
-            np.minimum.accumulate(cur - steps, axis=1, out=cur)
-            cur += steps
-            prev = cur
-        out[idx] = prev[np.arange(len(block)), lengths]
+    out = np.zeros(len(patterns), dtype=np.int64)
+    order = sorted(range(len(patterns)), key=lambda i: len(patterns[i]) - len(text))
+    for start in range(0, len(order), max_lanes):
+        left, wide = np.array(order[start:start + max_lanes]), band
+        while len(left):
+            longer = np.array([len(patterns[i]) - len(text) for i in left])
+            wide = max(wide, int(np.abs(longer).max()) + 1)
+            cost = _band_costs([patterns[i] for i in left], text, ins, dele, sub, wide)
+            out[left] = cost
+            above = (wide + 1) * ins + (wide + 1 - longer) * dele
+            below = (wide + 1) * dele + (wide + 1 + longer) * ins
+            left, wide = left[cost > np.minimum(above, below)], 2 * wide
     return out
 
 

@@ -66,3 +66,32 @@ def test_weighted_matches_plain_dp(patterns, text, ins, dele, sub):
 def test_distance_matrix_scores_repeats_once_and_keeps_nulls():
     out = D.distance_matrix(["ACGT", None, "ACGT", "AC"], ["ACGT", "A"])
     assert out == [[0, 3], None, [0, 3], [2, 1]]
+
+
+@settings(max_examples=300, deadline=None)
+@given(seqs, seqs, st.integers(0, 45))
+def test_few_edits_match_plain_dp(a, b, most):
+    cost = plain_cost(a, b)
+    assert D.few_edits(a, b, most) == (cost if cost <= most else None)
+
+
+def _edited(rng, text, n):
+    letters = list(text)
+    for at in rng.integers(0, len(text) - 1, n):
+        letters[at] = str(rng.choice(["", "A", "C", "GT"]))
+    return "".join(letters)
+
+
+def test_whole_genomes_equal_the_full_pass():
+    """Near and far pairs of 30,000 bases, some with long shared stretches moved apart."""
+    rng = np.random.default_rng(5)
+    genome = "".join(rng.choice(list("ACGT"), 30_000))
+    others = [genome, _edited(rng, genome, 40), genome[700:] + "ACGT" * 9, _edited(rng, genome, 900), "é" + genome, genome[:9000]]
+    assert D.unit_distances(others, genome).tolist() == [int(D._packed_pass([o], genome)[0]) for o in others]
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(seqs, min_size=1, max_size=5), seqs, st.integers(1, 9), st.integers(1, 4), st.integers(1, 9), st.integers(1, 6))
+def test_weighted_costs_from_any_first_band(patterns, text, ins, dele, sub, band):
+    got = D.weighted_distances(patterns, text, ins, dele, sub, band=band)
+    assert got.tolist() == [plain_cost(text, p, ins, dele, sub) for p in patterns]
