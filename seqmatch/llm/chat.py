@@ -97,7 +97,7 @@ def _numbered(rows: DataFrame, part_turns: int) -> DataFrame:
     earlier = F.sum("n").over(conv.orderBy("task")) - F.col("n")
     long = (runs.withColumns({"all": F.sum("n").over(conv), "shift": earlier - F.col("first")})
             .where(F.col("all") > part_turns).select(F.col("conv").alias("_conv"), "task", "shift"))
-    found = ordered.join(F.broadcast(long), F.col("conv").eqNullSafe(F.col("_conv")) & (task == F.col("task")), "left")
+    found = ordered.join(long, F.col("conv").eqNullSafe(F.col("_conv")) & (task == F.col("task")), "left")
     part = F.coalesce(F.floor((F.col("at") + F.col("shift")) / part_turns), F.lit(0))
     return found.select("conv", "turn", "role", "text", part.alias("part"))
 
