@@ -24,6 +24,9 @@ import numpy as np
 # Samples packed into one integer per pass; larger ints only add memory traffic.
 MAX_LANES = 512
 
+# Distances held at once while the nearest part of each sample is searched.
+PART_CELLS = 1 << 21
+
 # From this length on, pairs are first searched for at most one edit in so many characters.
 LONG_TEXT, EDIT_SHARE = 8_000, 60
 
@@ -46,8 +49,11 @@ def _lane_popcounts(value: int, lanes: int, width: int) -> np.ndarray:
     return np.unpackbits(raw.reshape(lanes, width // 8), axis=1).sum(axis=1, dtype=np.int64)
 
 
-def _packed_pass(patterns: Sequence[str], text: str) -> np.ndarray:
-    """Unit-cost distance of every pattern to ``text`` in one bit-parallel pass."""
+def _packed_columns(patterns: Sequence[str], text: str, anywhere: bool = False) -> tuple[int, int, int]:
+    """Where the last column of each pattern's matrix with ``text`` rises and falls, and the width of a lane.
+
+    With ``anywhere``, patterns may begin at any character at no cost.
+    """
     lanes = len(patterns)
     lengths = np.fromiter((len(p) for p in patterns), dtype=np.int64, count=lanes)
     # One spare bit above the longest pattern catches the top carry; bytes keep
@@ -64,7 +70,7 @@ def _packed_pass(patterns: Sequence[str], text: str) -> np.ndarray:
     # handles faster than the two's-complement view that ``~`` implies.
     full = (1 << (lanes * width)) - 1
     peq = {c: _to_int((codes == ord(c)) & in_lane) for c in set(text)}
-    pv, mv = valid, 0
+    pv, mv = 0 if anywhere else valid, 0
     # Bits above a lane's pattern never reach lower bits (carries and shifts
     # run upwards); a bit shifted out of a lane's top lands on the next lane's
     # bit 0, which ``| low`` sets anyway; ``& valid`` on pv keeps carries in.
@@ -76,8 +82,60 @@ def _packed_pass(patterns: Sequence[str], text: str) -> np.ndarray:
         mh = (pv & xh) << 1
         pv = (mh | ((xv | ph) ^ full)) & valid
         mv = ph & xv
+    return pv, mv, width
+
+
+def _packed_pass(patterns: Sequence[str], text: str) -> np.ndarray:
+    """Unit-cost distance of every pattern to ``text`` in one bit-parallel pass."""
+    pv, mv, width = _packed_columns(patterns, text)
     # Last column: D[m][n] = n + sum of its vertical deltas.
-    return len(text) + _lane_popcounts(pv, lanes, width) - _lane_popcounts(mv, lanes, width)
+    return len(text) + _lane_popcounts(pv, len(patterns), width) - _lane_popcounts(mv, len(patterns), width)
+
+
+def _end_distances(patterns: Sequence[str], text: str, anywhere: bool) -> np.ndarray:
+    """Distance of ``text`` to the part of each pattern that ends at each place, one row per pattern.
+
+    The part is the whole beginning or, with ``anywhere``, the nearest one.
+    Past a pattern's end its last distance is repeated.
+    """
+    pv, mv, width = _packed_columns(patterns, text, anywhere)
+    out = np.full((len(patterns), width + 1), len(text), np.int32)
+    for value, sign in ((pv, 1), (mv, -1)):
+        raw = np.frombuffer(value.to_bytes(len(patterns) * width // 8, "little"), np.uint8)
+        steps = np.unpackbits(raw.reshape(len(patterns), width // 8), axis=1, bitorder="little")
+        out[:, 1:] += sign * np.cumsum(steps, axis=1, dtype=np.int32)
+    return out
+
+
+def nearest_parts(samples: Sequence[str | None], refs: Sequence[str]) -> list[tuple[int, int, int, int] | None]:
+    """``(member, distance, start, length)`` of the part of each sample that is nearest to a whole member.
+
+    The member has the least distance for its length, then comes first in
+    ``refs``.  Of the parts at that distance, the one that starts first and
+    then ends last is taken; ``start`` counts from 0.  Null and empty samples
+    give null.
+    """
+    found: dict[str, tuple[int, int, int, int]] = {}
+    order = sorted({s for s in samples if s}, key=lambda s: (len(s), s)) if refs else []
+    while order:
+        n = max(1, min(MAX_LANES, PART_CELLS // len(order[-1])))
+        group, order = order[-n:], order[:-n]
+        best, distance, pct = (np.zeros(len(group), kind) for kind in (np.int64, np.int64, np.float64))
+        for j, ref in enumerate(refs):
+            least = _end_distances(group, ref, anywhere=True).min(axis=1)
+            wins = np.flatnonzero(100.0 * least / len(ref) < pct) if j else np.arange(len(group))
+            best[wins], distance[wins], pct[wins] = j, least[wins], 100.0 * least[wins] / len(ref)
+        for j in np.unique(best).tolist():
+            rows = np.flatnonzero(best == j).tolist()
+            # Read backwards, the place where a part ends is the one where it starts.
+            back = _end_distances([group[i][::-1] for i in rows], refs[j][::-1], anywhere=True)
+            starts = [len(group[i]) - int(np.flatnonzero(b[:len(group[i]) + 1] == distance[i])[-1])
+                      for i, b in zip(rows, back, strict=True)]
+            rest = [group[i][at:] for i, at in zip(rows, starts, strict=True)]
+            for i, at, text, d in zip(rows, starts, rest, _end_distances(rest, refs[j], anywhere=False), strict=True):
+                length = int(np.flatnonzero(d[:len(text) + 1] == distance[i])[-1])
+                found[group[i]] = (j, int(distance[i]), at, length)
+    return [found.get(s) for s in samples]
 
 
 def _windows(text: str) -> np.ndarray:

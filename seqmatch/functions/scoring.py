@@ -135,3 +135,20 @@ def best_panel_match(sequence: Column | str, refs: Sequence[str], slack: float =
                         type=pa.struct([("member", pa.int32()), ("distance", pa.int64())]))
 
     return _once(_best)(_col(sequence))
+
+
+def nearest_panel_part(sequence: Column | str, refs: Sequence[str]) -> Column:
+    """``struct<member:int, distance:long, start:int, length:int>``: the part nearest to one whole of ``refs``.
+
+    See :func:`seqmatch.functions.distance.nearest_parts`.
+    """
+    refs = list(refs)
+    names = ("member", "distance", "start", "length")
+    kind = pa.struct(list(zip(names, (pa.int32(), pa.int64(), pa.int32(), pa.int32()), strict=True)))
+
+    @F.arrow_udf("struct<member:int,distance:bigint,start:int,length:int>")
+    def _part(seqs: pa.Array) -> pa.Array:
+        found = _dist.nearest_parts(seqs.to_pylist(), refs)
+        return pa.array([f and dict(zip(names, f, strict=True)) for f in found], type=kind)
+
+    return _once(_part)(_col(sequence))

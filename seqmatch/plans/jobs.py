@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from seqmatch.functions.dates import utc_date
 from seqmatch.functions.scoring import register_functions
-from seqmatch.operators import matching, mutations, panel as panel_ops
+from seqmatch.operators import genes, matching, mutations, panel as panel_ops
 from seqmatch.operators import similarity
 from seqmatch.operators.model import NearestReference, NearestReferenceModel
 from seqmatch.operators.quality import (assemble_lines, current_metadata, metadata_orphans as _orphans,
                                         multi_record_files as _multi, quarantine, redeliveries)
 from seqmatch.plans.workspace import Workspace
 from seqmatch.sources import records as record_src
+from seqmatch.sources.groups import read_group_folders, write_group_folders
 from seqmatch.sources.files import id_stem, lines_from_files, records_from_files
 from seqmatch.sources.staging import (merge_deliveries, read_staged, sequence_flags, stage_samples,
                                       staged_records, write_staged, write_staging)
@@ -419,6 +420,58 @@ def group_mutations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mutations.group_mutations(_write_read(edited, ws.table("edits")))
 
 
+def build_group_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequence that each similarity group has in common, by vote of its samples.
+
+    The sequences are also written as reference files, with the metadata of
+    their members, in a folder that :func:`load_reference_panel` can read.
+    """
+    ws = Workspace(spark, tables_dir, "consensus")
+    panel = _panel(ws)
+    members = panel_ops.collect_panel(panel)
+    samples = _valid_samples(ws).select("sample_id", "sequence")
+    matches = matching.classify(matching.score_samples(samples, panel, "best"), keep=("sequence",))
+    edited = mutations.with_edits(matches.select("ref_id", "sequence"), members).select("ref_id", "edits")
+    built = _write_read(mutations.consensus(_write_read(edited, ws.table("edits")), panel), ws.table("consensus"))
+    built.select(F.concat("ref_id", F.lit(".fasta")).alias("file_path"),
+                 F.concat(F.lit(">"), F.col("ref_id"), F.lit(" consensus\n"), F.col("consensus"), F.lit("\n")).alias("content"),
+                 F.current_timestamp().alias("modified_at")).write.parquet(ws.table("panel/ref_files.parquet"))
+    ws.read("ref_meta").write.parquet(ws.table("panel/ref_meta.parquet"))
+    return built
+
+
+def trim_samples_to_gene(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known gene inside every valid sample, without what lies around it."""
+    ws = Workspace(spark, tables_dir, "trim")
+    members = panel_ops.collect_panel(_panel(ws))
+    return genes.trim_to_gene(matching.spread(_valid_samples(ws).select("sample_id", "sequence")), members)
+
+
+def explain_novel_samples(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Why samples look novel: extra ends, unreadable or missing parts, or a truly different sequence."""
+    ws = Workspace(spark, tables_dir, "explain-novel")
+    panel = _panel(ws)
+    samples = _valid_samples(ws, ("site_code",)).select("sample_id", "sequence", "site_code")
+    matches = matching.classify(matching.score_samples(samples, panel, "best"), keep=("site_code", "sequence"))
+    novel = _write_read(matches.where(F.col("pct_diff") > threshold).select(
+        "sample_id", "sequence", "site_code", F.col("pct_diff").alias("whole_pct_diff")), ws.table("novel"))
+    trimmed = _write_read(genes.trim_to_gene(matching.spread(novel, rows_per_task=512), panel_ops.collect_panel(panel),
+                                             keep=("site_code", "whole_pct_diff")), ws.table("trimmed"))
+    return genes.explain_novel(trimmed, panel, threshold).select(
+        "sample_id", "site_code", F.col("whole_pct_diff").alias("pct_diff"), "ref_id",
+        F.col("pct_diff").alias("gene_pct_diff"), "true_pct_diff", "reason")
+
+
+def sort_samples_into_group_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid samples written as sequence files, one folder per closest member, and read back from there."""
+    ws = Workspace(spark, tables_dir, "group-folders")
+    samples = _valid_samples(ws).select("sample_id", "sequence")
+    matches = matching.classify(matching.score_samples(samples, _panel(ws), "best"), keep=("sequence",))
+    grouped = _write_read(matches.select("ref_id", "sample_id", "sequence"), ws.table("grouped"))
+    write_group_folders(grouped, ws.table("groups"))
+    return read_group_folders(spark, ws.table("groups"))
+
+
 def match_novel_samples_to_records(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
     """For samples over ``threshold`` percent from every member, the closest annotated record.
 
@@ -592,6 +645,20 @@ def lineage_share_by_site_week(spark: SparkSession, tables_dir: str) -> DataFram
         "site_code", "week_start", "ref_id", "n_samples", (F.col("n_samples") / F.col("_total")).alias("share"))
 
 
+def emerging_mutations(spark: SparkSession, tables_dir: str, min_share: float = 0.1) -> DataFrame:
+    """Edits against the earliest known reference that have become common, by month of collection."""
+    ws = Workspace(spark, tables_dir, "emerging")
+    earliest = _panel(ws).where("collected_on is not null").orderBy("collected_on", "ref_id").first()
+    samples = _valid_samples(ws).select("sample_id", "sequence", "arrived_at")
+    dated = _with_metadata(ws, samples).where(F.col("collected_on") <= utc_date("arrived_at"))
+    if earliest is None:  # nothing to compare with
+        dated = dated.limit(0)
+    dated = _write_read(dated.select("sample_id", "sequence", F.trunc("collected_on", "month").alias("month")), ws.table("dated"))
+    ref = F.lit(earliest["sequence"] if earliest else "")
+    edited = matching.spread(dated).select("month", mutations.edits_between(ref, "sequence").alias("edits"))
+    return mutations.emerging(_write_read(mutations.certain_edits(edited, F.length(ref)), ws.table("edits")), min_share)
+
+
 def panel_coverage_gaps(spark: SparkSession, tables_dir: str, threshold: float = 1.0) -> DataFrame:
     """Sites and months whose median best-match difference is over ``threshold`` percent.
 

@@ -56,6 +56,12 @@ def latest(spark: SparkSession, path: str) -> str | None:
     return found[-1][1] if found else None
 
 
+def next_folder(spark: SparkSession, path: str) -> str:
+    """Folder to write the next version at ``path`` into, in a format of the caller's choice."""
+    found = versions(spark, path)
+    return f"{path.rstrip('/')}/v{found[-1][0] + 1 if found else 1:06d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, path: str, number: int, options: dict[str, str] | None = None) -> str:
     """Write ``df`` as version ``number`` at ``path``, with ``options`` of the Parquet writer."""
     target = f"{path.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex[:8]}"
