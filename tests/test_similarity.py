@@ -91,6 +91,23 @@ def _check_clusters(spark, rows, max_pct, use_pivots):
     assert got == want
 
 
+def test_a_dominant_lineage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up variants of one parent; candidates are counted where they are verified."""
+    rng, parent, counts, linked = random.Random(4), "".join(random.Random(9).choices("ACGT", k=300)), [], similarity._linked
+
+    def counting(pairs, *rest):
+        counts[-1] += pairs.count()
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(similarity, "_linked", counting)
+    for n in (100, 400):
+        counts.append(0)
+        rows = [(f"s{i:04d}", _mutate(rng, parent, rng.choice([1, 2, 3]))) for i in range(n)]
+        found = similarity.clusters(spark.createDataFrame(rows, "sample_id string, sequence string"), 2.0)
+        assert {(r.cluster_id, r.cluster_size) for r in found.collect()} == {("s0000", n)}
+    assert counts[0] < 2000 and counts[1] < 6 * counts[0]
+
+
 def test_best_match_equals_all_alignments():
     """Ties, copies, empty texts and nulls included, among members that lie close together and far apart."""
     rng = random.Random(8)
