@@ -1,6 +1,6 @@
 import re
 
-from seqmatch.llm.licenses import PHRASES, scan_licenses
+from seqmatch.llm.licenses import NOTICES, PHRASES, scan_licenses
 from seqmatch.llm.tables import alphanumeric_words
 from tests.llm.rows import DOCS, documents, odd_documents, prose
 
@@ -42,6 +42,13 @@ def test_notice_with_changed_words(spark):
     assert row[1].spans == [] and row[1].score == 0
 
 
+def test_later_paragraphs_and_related_licences(spark):
+    """Each notice inside prose made up for the test, and two licences that differ in one word."""
+    texts = [f"{prose(i, 40)} {notice} {prose(i + 50, 40)}" for i, notice in enumerate(NOTICES)]
+    found = {r.doc_id: {s.label for s in r.spans if not s.exact} for r in scan_licenses(documents(spark, list(enumerate(texts)))).collect()}
+    assert found == {i: {label} for i, label in enumerate(NOTICES.values())}
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     found = scan_licenses(odd.withColumnsRenamed({"lang": "row", "source": "template"}))
