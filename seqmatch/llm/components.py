@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seqmatch.llm.tables import save
+from seqmatch.operators import components
 
 
 def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -30,27 +30,5 @@ def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the edges ``(a, b)``; a component is named by its smallest node.
-
-    Alternates two steps that hang every node's larger neighbours, then its
-    smaller ones, on its smallest neighbour, until only stars are left.  That
-    takes a number of rounds logarithmic in a component's size, and a node
-    with very many edges is aggregated before it is shuffled.
-    """
-    now = save(edges.where("a <> b").select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")).distinct(),
-               "edges")
-    before = None
-    while True:
-        size = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if size == before or not size[0]:
-            return now.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
-                now.select("a", "a").distinct())
-        before = size
-        both = now.select("a", "b").union(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-        large = both.where("b > a").join(least, "a").select(F.col("root").alias("a"), "b").distinct()
-        root = large.groupBy("b").agg(F.min("a").alias("root"))
-        small = large.join(root, "b").select(F.explode(F.array(
-            F.struct(F.col("root").alias("a"), F.col("b")),
-            F.struct(F.col("root").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.a", "e.b")
-        now = save(small.where("a <> b").distinct(), "edges")
+    """Components of the edges ``(a, b)``, with the edges of each round written as a table."""
+    return components.connected_components(edges, lambda df: save(df, "edges"))
