@@ -40,6 +40,7 @@ BLOCK_TOKENS = 1 << 19
 ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)  # odd multipliers that spread the hashed features
 END = b""  # the token after a text's last word
 LOG10 = float(np.log(10))
+ONES = np.ones(WIDTH, np.float32)
 
 
 def token_column(text: Column) -> Column:
@@ -101,12 +102,13 @@ def leaf_count(n_distinct: int, n_head: int) -> int:
 
 
 def branch_logs(weights: np.ndarray) -> np.ndarray:
-    """Log of the weights below each branch of each node."""
+    """Log share that each branch has of the weights below its node."""
     total, slots = np.zeros((NODES, WIDTH)), np.arange(len(weights))
     for step in range(4):
         some = slots if step < 2 else slots[INNER_WORDS:]
         np.add.at(total, _step(some, step), weights[some])
-    return np.log(np.maximum(total, 1e-30)).astype(np.float32)
+    total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-30)
+    return np.log(np.maximum(total, 1e-20)).astype(np.float32)
 
 
 class ContextModel:
@@ -134,18 +136,20 @@ class ContextModel:
                 scores = self.branches.take(node, axis=0)
                 for row in rows:
                     scores += self.weights.take(row, axis=0)
-                scores -= scores.max(axis=1, keepdims=True)
+                # Shares are at most 1, so only weights far beyond any use could leave this range, in which exp is safe.
+                np.clip(scores, -80, 80, out=scores)
                 yield some, rows, scores, branch
 
     def learn(self, slots: np.ndarray, before: np.ndarray, second: np.ndarray) -> None:
         for some, rows, slope, branch in self._steps(slots, before, second):
             np.exp(slope, out=slope)
-            slope /= -slope.sum(axis=1, keepdims=True)
+            slope *= (-1 / (slope @ ONES))[:, None]
             slope[np.arange(len(some)), branch] += 1
             power = np.einsum("ij,ij->i", slope, slope) / WIDTH
             for row in rows:
-                order = np.argsort(row, kind="stable")
-                ordered = row[order]
+                # One sort of row and place together is several times faster than a stable argsort.
+                keys = np.sort(row.astype(np.int64) << 32 | np.arange(len(row)))
+                order, ordered = keys & 0xFFFFFFFF, keys >> 32
                 new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
                 alone = new & np.append(new[1:], True)
                 one, many = order[alone], order[~alone]
@@ -167,7 +171,7 @@ class ContextModel:
         out = np.zeros(len(slots))
         for some, _, scores, branch in self._steps(slots, before, second):
             own = scores[np.arange(len(some)), branch]
-            out[some] += own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            out[some] += own - np.log(np.exp(scores, out=scores) @ ONES)
         return out
 
 
