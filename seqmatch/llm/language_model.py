@@ -269,16 +269,27 @@ def context_scores(coded: DataFrame, vocabulary: Vocabulary, rounds: int = 1,
                 known = text % 2 == 1
                 if known.any():
                     model.learn(*[t[known] for t in tokens])
-        entries, sums = [np.empty(0, np.int64)], [np.empty(0)]
+        found: dict[int, tuple[list, list]] = {}
         for base, text, tokens in steps():
             first = np.flatnonzero(np.diff(text, prepend=-1))
+            entries, sums = found.setdefault(base, ([], []))
             entries.append(base + text[first].astype(np.int64) // 2)
             sums.append(np.add.reduceat(model.log_chance(*tokens), first))
-        return pa.table({"entry": np.concatenate(entries), "chance": np.concatenate(sums)})
+        return pa.table({
+            "base": pa.array(list(found), pa.int64()),
+            "entries": pa.array([np.concatenate(e) for e, _ in found.values()], pa.list_(pa.int64())),
+            "chances": pa.array([np.concatenate(c) for _, c in found.values()], pa.list_(pa.float64()))})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """Sums of one block's texts; a block has no more parts of texts than tokens."""
+        entries, chances = (rows[c].combine_chunks().flatten().to_numpy() for c in ("entries", "chances"))
+        texts, at = np.unique(entries, return_inverse=True)
+        return pa.table({"entry": texts, "chance": np.bincount(at, chances, len(texts))})
 
     dealt = coded.select("entry", "learn", "codes").mapInArrow(deal, "slice int, base long, n int, tokens binary")
-    return (dealt.groupBy("slice").applyInArrow(learn_and_score, "entry long, chance double")
-            .groupBy("entry").agg(F.sum("chance").alias("chance")))
+    learnt = dealt.groupBy("slice").applyInArrow(
+        learn_and_score, "base long, entries array<bigint>, chances array<double>")
+    return learnt.groupBy("base").applyInArrow(add_up, "entry long, chance double")
 
 
 def fit_vocabulary(counts: DataFrame, head_words: int = HEAD_WORDS) -> tuple[Vocabulary, int]:
