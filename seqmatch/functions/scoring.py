@@ -104,6 +104,19 @@ def weighted_panel_costs(sequence: Column | str, refs: Sequence[str], ins: int,
     return _once(_weighted)(_col(sequence))
 
 
+def panel_costs_by_row(sequence: Column | str, ins: Column | str, dele: Column | str, sub: Column | str,
+                       refs: Sequence[str]) -> Column:
+    """As :func:`weighted_panel_costs`, with costs that each row names for itself."""
+    refs = list(refs)
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def _weighted(seqs: pa.Array, *costs: pa.Array) -> pa.Array:
+        rows = zip(seqs.to_pylist(), *[c.to_pylist() for c in costs], strict=True)
+        return pa.array([_dist.weighted_matrix([s], refs, *triple)[0] for s, *triple in rows], type=pa.list_(pa.int64()))
+
+    return _once(_weighted)(_col(sequence), _col(ins), _col(dele), _col(sub))
+
+
 # SQL bodies of the session functions; null for null input, 0 for two empty sequences.
 PCT_DIFF_SQL = (
     "CREATE OR REPLACE TEMPORARY FUNCTION pct_diff(distance BIGINT, max_len BIGINT) "
