@@ -101,3 +101,12 @@ def test_labels_without_others(spark):
         assert [tuple(r)[3:] for r in found] == [(0, 0, None, None, True), (0, 0, None, None, False)]
     with pytest.raises(ValueError):
         label_gaps(spark.createDataFrame([], schema), [(0, 1, 1)])
+
+
+def test_no_records(spark, small_tables, tmp_path):
+    """Without records there is nothing to choose from, and samples have no features."""
+    for name in ("ref_files", "ref_meta", "sample_files"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([], "file_path string, content string").write.parquet(f"{tmp_path}/record_files.parquet")
+    assert catalogue.build_panel_from_catalogue(spark, str(tmp_path)).collect() == []
+    assert catalogue.predict_sample_proteins(spark, str(tmp_path)).collect() == []
