@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from seqmatch.llm.components import connected_components
 from seqmatch.llm.simhash import fingerprint, link_fingerprints, simhash_components
+from seqmatch.operators import components
 from tests.llm.rows import DOCS, documents, odd_documents, prose
 
 
@@ -93,3 +94,18 @@ def test_documents_with_copies_and_odd_rows(spark):
     assert found.count() == odd.count()
     assert {r.component_id for r in found.where("doc_id in (1, 2, 3)").collect()} == {1}
     assert simhash_components(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_cells_and_edges_are_never_broadcast(spark):
+    prints = spark.range(100).select(F.col("id").alias("fp"))
+    assert "Broadcast" not in link_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    plans = []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.localCheckpoint()
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long")
+    found = components.connected_components(edges, keep)
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)}
+    assert len(plans) > 1 and not any("Broadcast" in p for p in plans)
