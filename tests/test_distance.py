@@ -95,3 +95,37 @@ def test_whole_genomes_equal_the_full_pass():
 def test_weighted_costs_from_any_first_band(patterns, text, ins, dele, sub, band):
     got = D.weighted_distances(patterns, text, ins, dele, sub, band=band)
     assert got.tolist() == [plain_cost(text, p, ins, dele, sub) for p in patterns]
+
+
+def test_bands_never_miss_a_nearer_way():
+    """Edits of every kind and number, so that each band's width and its limits are met."""
+    rng = np.random.default_rng(11)
+    letters = list("ACGT")
+
+    def edited(text, edits):
+        out = list(text)
+        for _ in range(edits):
+            at, kind = int(rng.integers(len(out))), rng.integers(3)
+            out[at:at + (kind > 0)] = [] if kind == 2 else [str(rng.choice(letters))]
+        return "".join(out)
+
+    text = "".join(rng.choice(letters, 400))
+    patterns = [edited(text, int(n)) for n in rng.integers(0, 300, 500)]
+    patterns += [text[n:] + text[:n] for n in range(1, 60)] + [text[n:] for n in range(60)] + ["N" * n + text for n in range(60)]
+    assert D.unit_distances(patterns, text).tolist() == D._packed_pass(patterns, text).tolist()
+    lengths, bits = np.array([len(p) for p in patterns]), D._letter_bits(patterns, set(text))
+    for words in D.BAND_WORDS:
+        distance, proven = D._band_pass(bits, lengths, text, words)
+        true = D._packed_pass(patterns, text)
+        assert (distance[proven] == true[proven]).all() and proven.any()
+        within = np.abs(lengths - len(text)) < 16
+        assert (distance[within] >= true[within]).all()
+
+
+def test_near_samples_are_compared_in_bands(monkeypatch):
+    """Samples that differ in few places never need their whole matrix."""
+    monkeypatch.setattr(D, "_packed_pass", None)
+    rng = np.random.default_rng(5)
+    text = "".join(rng.choice(list("ACGT"), 1_400))
+    patterns = [text[:k] + "N" * (k % 40) + text[k + k % 40:] for k in range(1_000)]
+    assert D.unit_distances(patterns, text).tolist() == [k % 40 for k in range(1_000)]
