@@ -129,3 +129,9 @@ def test_near_samples_are_compared_in_bands(monkeypatch):
     text = "".join(rng.choice(list("ACGT"), 1_400))
     patterns = [text[:k] + "N" * (k % 40) + text[k + k % 40:] for k in range(1_000)]
     assert D.unit_distances(patterns, text).tolist() == [k % 40 for k in range(1_000)]
+
+
+def test_equal_costs_compare_all_members_at_once(monkeypatch):
+    monkeypatch.setattr(D, "unit_distances", None)  # it prepares the samples anew for every member
+    assert D.weighted_matrix(["ACGT", None, ""], ["ACG", "", "TTTT"], 3, 3, 3) == [[3, 12, 9], None, [9, 0, 12]]
+    assert D.weighted_matrix([], ["ACG"], 1, 1, 1) == []
