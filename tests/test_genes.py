@@ -1,8 +1,11 @@
 """The gene inside a sample, and why samples look novel."""
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from seqmatch.functions import distance
 from seqmatch.functions.distance import nearest_parts, unit_distances
 from seqmatch.operators.genes import explain_novel, trim_to_gene
 from seqmatch.operators.panel import PanelMembers
@@ -34,6 +37,24 @@ def test_missing_samples_and_panels():
     assert nearest_parts(["AC"], []) == [None]
 
 
+def test_only_likely_members_are_aligned_and_long_samples_stay_apart(monkeypatch):
+    """Made-up members and samples: each sample holds one member, and one sample is far longer."""
+    rng = random.Random(7)
+    bases = lambda n: "".join(rng.choices("ACGT", k=n))
+    members = [bases(300) for _ in range(10)]
+    samples = [bases(5) + members[i % 10] + bases(5) for i in range(100)] + [bases(2000) + members[3] + bases(2000)]
+    filled, columns = [], distance._packed_columns
+
+    def counted(patterns, text, anywhere=False):
+        filled.append(len(patterns) * max(map(len, patterns)))
+        return columns(patterns, text, anywhere)
+
+    monkeypatch.setattr(distance, "_packed_columns", counted)
+    found = nearest_parts(samples, members)
+    assert found == [(i % 10, 0, 5, 300) for i in range(100)] + [(3, 0, 2000, 300)]
+    assert sum(filled) <= 3 * sum(map(len, samples))  # there, back, and to the end
+
+
 def test_reasons_of_novel_samples(spark):
     """Samples made up for each reason."""
     gene = "ACGTTGCAACGGTCATTACGGATCCATGAC"
