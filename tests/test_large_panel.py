@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from seqmatch.operators import matching, panel as panel_ops
 from seqmatch.plans import jobs
@@ -35,3 +36,10 @@ def test_jobs_run_above_the_limit(spark, small_tables, monkeypatch):
     monkeypatch.setattr(panel_ops, "MAX_PANEL_MEMBERS", 5)
     for n in names:
         assert _rows(getattr(jobs, n)(spark, small_tables)) == expected[n], n
+
+
+def test_scoring_tasks_hold_enough_samples_for_wide_bands(spark):
+    """Half as many samples in a task take more time for each."""
+    samples = spark.range(200_000).select(F.col("id").cast("string").alias("sample_id"))
+    tasks = matching.spread(samples).rdd.getNumPartitions()
+    assert tasks <= max(2 * spark.sparkContext.defaultParallelism, 200_000 // 8_000)
