@@ -135,3 +135,33 @@ def test_equal_costs_compare_all_members_at_once(monkeypatch):
     monkeypatch.setattr(D, "unit_distances", None)  # it prepares the samples anew for every member
     assert D.weighted_matrix(["ACGT", None, ""], ["ACG", "", "TTTT"], 3, 3, 3) == [[3, 12, 9], None, [9, 0, 12]]
     assert D.weighted_matrix([], ["ACG"], 1, 1, 1) == []
+
+
+def test_unreadable_letters_do_not_widen_the_band(monkeypatch):
+    rng = np.random.default_rng(5)
+    ref = "".join(rng.choice(list("ACGT"), 1400))
+    # Made-up samples with long runs of N and a few substitutions.
+    samples = []
+    for i in range(64):
+        s = list(ref)
+        s[100 + i:400 + i] = "N" * 300
+        for at in rng.choice(range(600, 1400), 5):
+            s[at] = "A"
+        samples.append("".join(s))
+    widths = []
+    band_pass = D._band_pass
+    monkeypatch.setattr(D, "_band_pass", lambda *args: widths.append(args[3]) or band_pass(*args))
+    assert D.unit_distances(samples, ref).tolist() == [sum(a != b for a, b in zip(s, ref, strict=True)) for s in samples]
+    assert widths == [1]
+
+
+def test_pairs_of_many_texts_share_passes(monkeypatch):
+    rng = np.random.default_rng(6)
+    refs = ["".join(rng.choice(list("ACGT"), 300 + 3 * i)) for i in range(5)]
+    left = [r[:i] + "T" + r[i:] for i in range(40) for r in refs] + ["ACGT" * 900, None]
+    right = refs * 40 + [refs[0], refs[1]]
+    passes = []
+    band_pass = D._band_pass
+    monkeypatch.setattr(D, "_band_pass", lambda *args: passes.append(1) or band_pass(*args))
+    assert D.pairwise_distances(left, right) == [1] * 200 + [3600 - 300, None]
+    assert len(passes) == 1
