@@ -165,3 +165,17 @@ def test_pairs_of_many_texts_share_passes(monkeypatch):
     monkeypatch.setattr(D, "_band_pass", lambda *args: passes.append(1) or band_pass(*args))
     assert D.pairwise_distances(left, right) == [1] * 200 + [3600 - 300, None]
     assert len(passes) == 1
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="ACé", max_size=9), st.text(alphabet="ACé", max_size=9), st.integers(0, 4))
+def test_near_distance_matches_plain_dp(a, b, most):
+    cost = plain_cost(a, b)
+    assert D.near_distance(a, b, most) == (cost if cost <= most else -1)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.text(alphabet="ACGT", min_size=20, max_size=60), st.text(alphabet="ACGT", min_size=20, max_size=60))
+def test_an_edit_changes_few_gram_parities(a, b):
+    first, second = D.gram_parities([a, b]).view(np.uint64)
+    assert np.bitwise_count(first ^ second).sum() <= 2 * D.PART_GRAM * plain_cost(a, b)

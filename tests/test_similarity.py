@@ -140,3 +140,14 @@ def test_approx_classify_job_columns(spark):
     df = spark.createDataFrame([("x", "ACGTACGA"), ("y", "TTTTACGT")], "sample_id string, sequence string")
     rows = {r.sample_id: (r.ref_id, r.pct_diff) for r in matching.approx_best(df, members).collect()}
     assert rows == {"x": ("a", 12.5), "y": ("b", 0.0)}
+
+
+def test_shared_segments_alone_make_no_candidates(spark):
+    rng = random.Random(8)
+    base = "".join(rng.choices("ACGT", k=900))
+    # A made-up lineage: all share the last two thirds, and begin with letters of their own.
+    rows = [(f"s{i:02d}", "".join(rng.choices("ACGT", k=150)) + base[150:]) for i in range(30)]
+    rows.append(("near", rows[0][1][:500] + "A" + rows[0][1][500:]))
+    samples = spark.createDataFrame(rows, "sample_id string, sequence string")
+    assert similarity.candidate_nodes(similarity.distinct_sequences(samples), 2).count() == 1
+    assert [tuple(r) for r in similarity.near_duplicate_pairs(samples, 2).collect()] == [("near", "s00", 1)]
