@@ -14,3 +14,10 @@ def test_only_mixed_samples_are_candidates(spark):
     rows = [tuple(r) for r in recombinants(samples, PanelMembers(("a", "b"), (A, B))).collect()]
     assert rows == [("mixed", "a", 0.0, "b", 0.0)]
     assert recombinants(samples, PanelMembers(("a",), (A,))).count() == 0
+
+
+def test_scores_are_not_made_anew_for_every_member(spark):
+    samples = spark.createDataFrame([("whole", A)], "sample_id string, sequence string")
+    plan = recombinants(samples, PanelMembers(("a", "b"), (A, B)))._jdf.queryExecution().optimizedPlan().toString()
+    # Per half: the row is kept or not by its closest members, and shows the first; the filter also asks whether there are any.
+    assert plan.count("sort_array(") <= 5
