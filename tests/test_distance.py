@@ -179,3 +179,27 @@ def test_near_distance_matches_plain_dp(a, b, most):
 def test_an_edit_changes_few_gram_parities(a, b):
     first, second = D.gram_parities([a, b]).view(np.uint64)
     assert np.bitwise_count(first ^ second).sum() <= 2 * D.PART_GRAM * plain_cost(a, b)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.one_of(st.none(), seqs), max_size=6), st.lists(seqs, min_size=1, max_size=8))
+def test_best_of_many_equals_best_match(samples, refs):
+    assert D.best_of_many(samples, refs) == D.best_match(samples, refs)
+
+
+def test_best_of_many_aligns_few_members(monkeypatch):
+    """Made-up members are much alike, and every sample has a run of unreadable letters."""
+    rng = np.random.default_rng(2)
+    base = rng.choice(list("ACGT"), 600)
+
+    def changed(n):
+        text = base.copy()
+        text[rng.choice(600, n, replace=False)] = rng.choice(list("ACGT"), n)
+        return "".join(text)
+
+    refs = [changed(12) for _ in range(300)]
+    samples = [r[:at] + "N" * 60 + r[at + 60:] for r, at in zip(refs[:40], rng.integers(0, 540, 40).tolist(), strict=True)]
+    expected, aligned, distances = D.best_match(samples, refs), [], D._distances
+    monkeypatch.setattr(D, "_distances", lambda a, b, wanted: aligned.append(int(wanted.sum())) or distances(a, b, wanted))
+    assert D.best_of_many(samples, refs) == expected
+    assert sum(aligned) < 40 * 300 / 5
