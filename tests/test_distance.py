@@ -181,6 +181,20 @@ def test_an_edit_changes_few_gram_parities(a, b):
     assert np.bitwise_count(first ^ second).sum() <= 2 * D.PART_GRAM * plain_cost(a, b)
 
 
+def test_near_distance_with_many_edits_allowed():
+    assert D.near_distance("A" * 300, "A" * 100 + "C" * 200, 250) == 200
+    assert D.near_distance("A" * 300, "A" * 100 + "C" * 200, 199) == -1
+
+
+def test_wide_sketches_tell_unreadable_runs_apart():
+    rng = np.random.default_rng(11)
+    text = "".join(rng.choice(list("ACGT"), 1450))  # made up for this test
+    early, late = (text[:at] + "N" * 100 + text[at + 100:] for at in (200, 900))
+    bits = D.gram_parities([text[:700] + "A" + text[700:], text, early, late], 5, 16).view(np.uint64)
+    assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= 2 * 5
+    assert np.bitwise_count(bits[2] ^ bits[3]).sum() > 2 * 5 * 14
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.one_of(st.none(), seqs), max_size=6), st.lists(seqs, min_size=1, max_size=8))
 def test_best_of_many_equals_best_match(samples, refs):
